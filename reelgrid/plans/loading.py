@@ -122,8 +122,8 @@ WITH d AS (
          CASE WHEN suffix(file_name, 'csv') THEN 'csv'
               WHEN suffix(file_name, 'dat') THEN 'dat' END AS fmt,
          CASE WHEN suffix(file_name, 'dat') THEN
-                list_aggregate(list_transform(range(0, octet_length(raw)),
-                  i -> chr(CAST(('0x' || substr(hex(raw), 2 * i + 1, 2)) AS INTEGER))), 'string_agg', '')
+                coalesce(list_aggregate(list_transform(range(0, octet_length(raw)),
+                  lambda i: chr(CAST(('0x' || substr(hex(raw), 2 * i + 1, 2)) AS INTEGER))), 'string_agg', ''), '')
               ELSE decode(raw) END AS text
   FROM movie_lines),
 b AS (
@@ -135,8 +135,12 @@ p AS (
          THEN regexp_full_match(body, '(?s)([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*")')
          ELSE regexp_full_match(body, '(?s)(.*?)::(.*)::(.*)') END AS wellformed,
     CASE WHEN fmt = 'csv'
-         THEN [regexp_extract(body, '(?s)^([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*")$', i) for i in [1, 2, 3]]
-         ELSE [regexp_extract(body, '(?s)^(.*?)::(.*)::(.*)$', i) for i in [1, 2, 3]] END AS raw_fields
+         THEN [regexp_extract(body, '(?s)^([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*")$', 1),
+               regexp_extract(body, '(?s)^([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*")$', 2),
+               regexp_extract(body, '(?s)^([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*")$', 3)]
+         ELSE [regexp_extract(body, '(?s)^(.*?)::(.*)::(.*)$', 1),
+               regexp_extract(body, '(?s)^(.*?)::(.*)::(.*)$', 2),
+               regexp_extract(body, '(?s)^(.*?)::(.*)::(.*)$', 3)] END AS raw_fields
   FROM b),
 q AS (
   SELECT *,
@@ -179,8 +183,8 @@ FROM ({MOVIE_LINES_CLASSIFIED_SQL}) WHERE NOT skipped AND reason IS NOT NULL
 DECODE_MOVIE_LINES_SQL = """
 SELECT file_name, line_no,
        CASE WHEN suffix(file_name, 'dat') THEN
-              list_aggregate(list_transform(range(0, octet_length(raw)),
-                i -> chr(CAST(('0x' || substr(hex(raw), 2 * i + 1, 2)) AS INTEGER))), 'string_agg', '')
+              coalesce(list_aggregate(list_transform(range(0, octet_length(raw)),
+                lambda i: chr(CAST(('0x' || substr(hex(raw), 2 * i + 1, 2)) AS INTEGER))), 'string_agg', ''), '')
             ELSE decode(raw) END AS text
 FROM movie_lines
 """

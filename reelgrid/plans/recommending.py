@@ -38,7 +38,7 @@ def run_score_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_RATING_PAIRS_SQL = """
 SELECT r._id, r.userid, r.movieid, r.rating,
        CAST(list_sum(list_transform(range(1, 11),
-            i -> CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE))) AS FLOAT) AS prediction
+            lambda i: CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE))) AS FLOAT) AS prediction
 FROM ratings r JOIN user_factors u ON r.userid = u.id JOIN movie_factors m ON r.movieid = m.id
 """
 
@@ -55,10 +55,10 @@ TOP_K_PER_USER_SQL = """
 SELECT userid, CAST(rk AS INTEGER) AS rank, movieid, CAST(score AS FLOAT) AS rating FROM (
   SELECT u.id AS userid, m.id AS movieid,
          list_sum(list_transform(range(1, 11),
-            i -> CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE))) AS score,
+            lambda i: CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE))) AS score,
          row_number() OVER (PARTITION BY u.id ORDER BY
             list_sum(list_transform(range(1, 11),
-              i -> CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE))) DESC, m.id) AS rk
+              lambda i: CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE))) DESC, m.id) AS rk
   FROM user_factors u, movie_factors m)
 WHERE rk <= 5
 """
@@ -174,15 +174,19 @@ def run_holdout_rmse(spark: SparkSession, data_dir: str,
 
 def run_recommend_for_all_users(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None, k: int = 5,
-                                params: als.AlsParams = als.AlsParams()) -> DataFrame:
+                                params: als.AlsParams = als.AlsParams(),
+                                titled: bool = False) -> DataFrame:
     """Fit on the training side and write k recommendations per trained user.
 
     Plain rows go to ``recommendations`` and titled rows (joined to every
     catalogue document of the movie) to ``recommendationstitle``.  Returns
-    the plain rows written: movieid, rating, userid.
+    the plain rows written (movieid, rating, userid), or the titled rows.
     """
     out_dir = out_dir or run_dir(spark, "recommend_for_all_users")
     _, _, _, model = _fit_train_side(spark, data_dir, params)
     movies = read_stored(spark, data_dir, "movies")
     recommend_from_factors(als.user_factors(model), als.movie_factors(model), movies, out_dir, k)
+    if titled:
+        return spark.read.parquet(f"{out_dir}/recommendationstitle").select(
+            "movieid", "rating", "userid", "title", "genres")
     return spark.read.parquet(f"{out_dir}/recommendations").select("movieid", "rating", "userid")

@@ -59,6 +59,25 @@ GROUP BY name
 """
 
 
+def run_genre_dimension(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """The genres table rebuilt from the whole catalogue, replacing the old one.
+
+    Written (overwritten) to ``genres`` below `out_dir` and read back.
+    """
+    out_dir = out_dir or run_dir(spark, "genre_dimension")
+    table = f"{out_dir}/genres"
+    stats.genre_dimension(read_stored(spark, data_dir, "movies")).write.mode(
+        "overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+GENRE_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY name) - 1 AS INTEGER) AS _id, name, count
+FROM ({GENRE_COUNTS_SQL})
+"""
+
+
 def run_movie_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue unnested to one row per document and listed genre."""
     return stats.movie_genre_pairs(read_stored(spark, data_dir, "movies"))
