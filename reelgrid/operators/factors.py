@@ -65,8 +65,10 @@ def _cell_top_k(k: int, rank: int):
 
     def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
         if users.empty or movies.empty:
-            return pd.DataFrame({"userid": pd.Series([], "int64"), "movieid": pd.Series([], "int64"),
-                                 "score": pd.Series([], "float64"), "rank": pd.Series([], "int32")})
+            return pd.DataFrame({"userid": pd.Series([], dtype="int64"),
+                                 "movieid": pd.Series([], dtype="int64"),
+                                 "score": pd.Series([], dtype="float64"),
+                                 "rank": pd.Series([], dtype="int32")})
         movies = movies.sort_values("id", kind="stable")
         mid = movies["id"].to_numpy(np.int64)
         mf = np.stack(movies["features"].to_numpy()).astype(np.float64)
