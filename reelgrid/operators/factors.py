@@ -194,3 +194,109 @@ def recommendation_genre_counts(titled: DataFrame) -> DataFrame:
     return (titled.select("userid", F.explode("genres").alias("name"))
             .groupBy("name").agg(F.count(F.lit(1)).alias("count"),
                                  F.countDistinct("userid").alias("users")))
+
+
+# ------------------------------------------------------------ approximate top-k
+
+_ROUTED = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("features", T.ArrayType(T.FloatType())),
+    T.StructField("cluster", T.IntegerType()),
+])
+
+
+def _route_users(centers: np.ndarray, radii: np.ndarray, sizes: np.ndarray,
+                 probes: int, k: int):
+    """Per user: the clusters to search, best upper bound first.
+
+    The bound u.c + |u| r of a cluster (centre c, radius r) caps the score of
+    every movie in it.  A user searches the `probes` clusters with the highest
+    bounds, and more if those hold fewer than k movies.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            u = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            bound = u @ centers.T + np.linalg.norm(u, axis=1)[:, None] * radii[None, :]
+            order = np.argsort(-bound, axis=1, kind="stable")
+            held = np.cumsum(sizes[order], axis=1)
+            need = np.maximum(probes, np.argmax(held >= min(k, sizes.sum()), axis=1) + 1)
+            rows = np.repeat(np.arange(len(pdf)), need)
+            cols = np.concatenate([order[i, :n] for i, n in enumerate(need)])
+            yield pd.DataFrame({"id": pdf["id"].to_numpy()[rows],
+                                "features": pdf["features"].to_numpy()[rows],
+                                "cluster": cols.astype(np.int32)})
+
+    return run
+
+
+def approx_top_k_per_user(user_factors: DataFrame, movie_factors: DataFrame, k: int = 5,
+                          rank: int = RANK, probe: float = 0.4, clusters: int | None = None,
+                          seed: int = 42, user_block: int = 2048, movie_block: int = 4096,
+                          min_cells: int | None = None) -> DataFrame:
+    """Each user's k best movies, searching only the most promising clusters.
+
+    Movies are clustered by k-means on their factors (about sqrt(movies)
+    clusters).  Each user scores the cluster bounds and searches a `probe`
+    share of the clusters, so the pairs scored shrink by about that share.
+    Scores of the listed movies are exact; a movie is missed only when it
+    sits in a cluster whose bound ranked low.  Columns: userid, rank,
+    movieid, rating.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = user_factors.sparkSession
+    n_movies = movie_factors.count()
+    n_users = user_factors.count()
+    if n_movies == 0 or n_users == 0:
+        return top_k_per_user(user_factors, movie_factors, k, rank=rank)
+    c = clusters or max(1, int(round(math.sqrt(n_movies))))
+    c = min(c, n_movies)
+    vecs = movie_factors.select("id", "features",
+                                array_to_vector("features").alias("v"))
+    model = KMeans(k=c, seed=seed, featuresCol="v", predictionCol="cluster",
+                   maxIter=20).fit(vecs)
+    centers = np.array(model.clusterCenters(), dtype=np.float64)
+    c = len(centers)
+    assigned = model.transform(vecs).select("id", "features", F.col("cluster").cast("int"))
+    centre_df = spark.createDataFrame(
+        [(i, [float(x) for x in centers[i]]) for i in range(c)], "cluster int, centre array<double>")
+    diff2 = None
+    for i in range(rank):
+        d = F.col("features")[i].cast("double") - F.col("centre")[i]
+        diff2 = d * d if diff2 is None else diff2 + d * d
+    per_cluster = (assigned.join(F.broadcast(centre_df), "cluster")
+                   .groupBy("cluster").agg(F.max(F.sqrt(diff2)).alias("radius"),
+                                           F.count(F.lit(1)).alias("size")).collect())
+    radii = np.zeros(c)
+    sizes = np.zeros(c, dtype=np.int64)
+    for row in per_cluster:
+        radii[row["cluster"]] = row["radius"]
+        sizes[row["cluster"]] = row["size"]
+    probes = max(1, int(math.ceil(probe * c)))
+    sub = max(1, math.ceil(int(sizes.max()) / movie_block))
+    if min_cells is None:
+        min_cells = 2 * spark.sparkContext.defaultParallelism
+    ub = _blocks(n_users, user_block, math.ceil(min_cells / max(1, probes * sub)))
+
+    routed = user_factors.select("id", "features").mapInPandas(
+        _route_users(centers, radii, sizes, probes, k), _ROUTED)
+    users = (routed.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(ub)))
+             .withColumn("_s", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sub - 1).cast("long"))))
+             .withColumn("mb", (F.col("cluster") * sub).cast("long") + F.col("_s"))
+             .drop("cluster", "_s"))
+    movies = (assigned.withColumn("mb", (F.col("cluster") * sub).cast("long")
+                                  + F.pmod(F.xxhash64("id"), F.lit(sub)))
+              .withColumn("ub", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ub - 1).cast("long"))))
+              .drop("cluster"))
+    cells = (users.groupBy("ub", "mb")
+             .cogroup(movies.groupBy("ub", "mb"))
+             .applyInPandas(_cell_top_k(k, rank), _CANDIDATES))
+    w = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("movieid").asc())
+    return (cells.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= k)
+            .select("userid", F.col("rank").cast("int").alias("rank"), "movieid",
+                    F.col("score").cast("float").alias("rating")))

@@ -190,3 +190,10 @@ def run_recommend_for_all_users(spark: SparkSession, data_dir: str,
         return spark.read.parquet(f"{out_dir}/recommendationstitle").select(
             "movieid", "rating", "userid", "title", "genres")
     return spark.read.parquet(f"{out_dir}/recommendations").select("movieid", "rating", "userid")
+
+
+def run_approx_top_k_per_user(spark: SparkSession, data_dir: str, k: int = 5,
+                              probe: float = 0.4) -> DataFrame:
+    """Each stored-model user's k best movies, searching a share of movie clusters."""
+    uf, mf = _stored_model(spark, data_dir)
+    return factors.approx_top_k_per_user(uf, mf, k, probe=probe)

@@ -63,3 +63,28 @@ def test_lists_flatten_back(spark):
     flat = factors.flatten_recommendations(factors.top_k_lists(ranked), with_rank=True)
     assert (sorted((r.userid, r.rank, r.movieid) for r in flat.collect())
             == sorted((r.userid, r.rank, r.movieid) for r in ranked.collect()))
+
+
+def test_approx_top_k_recall_and_exact_scores(spark, sf001):
+    from collections import defaultdict
+
+    from reelgrid.plans import recommending
+    exact = recommending.run_top_k_per_user(spark, sf001).collect()
+    approx = recommending.run_approx_top_k_per_user(spark, sf001).collect()
+    found = {(r.userid, r.movieid) for r in approx}
+    per_user = defaultdict(list)
+    for r in exact:
+        per_user[r.userid].append((r.userid, r.movieid) in found)
+    recall = sum(sum(v) / len(v) for v in per_user.values()) / len(per_user)
+    assert recall >= 0.9
+    counts = defaultdict(int)
+    for r in approx:
+        counts[r.userid] += 1
+    assert set(counts) == set(per_user) and set(counts.values()) == {5}
+    uf = {r.id: np.array(r.features, dtype=np.float64)
+          for r in spark.read.parquet(f"{sf001}/user_factors.parquet").collect()}
+    mf = {r.id: np.array(r.features, dtype=np.float64)
+          for r in spark.read.parquet(f"{sf001}/movie_factors.parquet").collect()}
+    for r in approx[:200]:
+        want = float(np.dot(uf[r.userid], mf[r.movieid]))
+        assert abs(r.rating - want) <= 1e-6 * max(1.0, abs(want))
