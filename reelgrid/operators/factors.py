@@ -102,7 +102,7 @@ def _blocks(count: int, size: int, min_blocks: int = 1) -> int:
 
 
 def top_k_scores(user_factors: DataFrame, movie_factors: DataFrame, k: int = 5,
-                 rank: int = RANK, user_block: int = 2048, movie_block: int = 4096,
+                 rank: int = RANK, user_block: int = 1024, movie_block: int = 4096,
                  min_cells: int | None = None) -> DataFrame:
     """Each user's k best movies: userid, rank (1..k), movieid, score (double).
 
@@ -234,7 +234,7 @@ def _route_users(centers: np.ndarray, radii: np.ndarray, sizes: np.ndarray,
 
 def approx_top_k_per_user(user_factors: DataFrame, movie_factors: DataFrame, k: int = 5,
                           rank: int = RANK, probe: float = 0.4, clusters: int | None = None,
-                          seed: int = 42, user_block: int = 2048, movie_block: int = 4096,
+                          seed: int = 42, user_block: int = 1024, movie_block: int = 4096,
                           min_cells: int | None = None) -> DataFrame:
     """Each user's k best movies, searching only the most promising clusters.
 

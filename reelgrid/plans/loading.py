@@ -13,6 +13,7 @@ ones being read), ``genres`` (replaced) and the ``rejected`` lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -332,17 +333,30 @@ def load_dataset(movie_lines: DataFrame, rating_lines: DataFrame, movies: DataFr
     table_name, rows_before, rows_after, rows_added.
     """
     spark = movies.sparkSession
-    new_movies = movie_documents(L.parse_movie_lines(movie_lines, fmt), id_prefix())
-    new_ratings = rating_documents(L.parse_rating_lines(rating_lines, fmt), id_prefix())
-    new_movies.write.mode("append").parquet(f"{out_dir}/movies")
-    new_ratings.write.mode("append").parquet(f"{out_dir}/ratings")
-
-    rejected = (L.bad_movie_lines(movie_lines, fmt)
-                .select(F.lit("movies").alias("kind"), "file_name", "line_no", "text", "reason")
-                .unionByName(L.bad_rating_lines(rating_lines, fmt)
-                             .select(F.lit("ratings").alias("kind"), "file_name", "line_no",
-                                     F.col("line").alias("text"), "reason")))
-    rejected.write.mode("append").parquet(f"{out_dir}/rejected")
+    movie_rows = L.classify_movie_lines(movie_lines)
+    rating_rows = L.classify_rating_lines(rating_lines)
+    if fmt is not None:
+        movie_rows = movie_rows.where(F.col("fmt") == fmt)
+        rating_rows = rating_rows.where(F.col("fmt") == fmt)
+    # Each raw line is read and classified once; the valid rows and the
+    # rejected ones are both written from the persisted classification.
+    movie_rows = movie_rows.where(~F.col("skipped")).persist(StorageLevel.MEMORY_AND_DISK)
+    rating_rows = rating_rows.where(~F.col("skipped")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = F.col("reason").isNull()
+        movie_documents(movie_rows.where(good), id_prefix()).write.mode("append").parquet(
+            f"{out_dir}/movies")
+        rating_documents(rating_rows.where(good), id_prefix()).write.mode("append").parquet(
+            f"{out_dir}/ratings")
+        rejected = (movie_rows.where(~good)
+                    .select(F.lit("movies").alias("kind"), "file_name", "line_no", "text", "reason")
+                    .unionByName(rating_rows.where(~good)
+                                 .select(F.lit("ratings").alias("kind"), "file_name", "line_no",
+                                         F.col("line").alias("text"), "reason")))
+        rejected.write.mode("append").parquet(f"{out_dir}/rejected")
+    finally:
+        movie_rows.unpersist()
+        rating_rows.unpersist()
 
     added_ratings = spark.read.parquet(f"{out_dir}/ratings")
     added_movies = spark.read.parquet(f"{out_dir}/movies")

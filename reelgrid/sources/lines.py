@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import (decode_line, epoch_to_timestamp, file_format, is_decimal,
-                                 is_valid_epoch, is_valid_id, split_genres, strip_one_cr)
+from ..functions.columns import (MAX_EPOCH_SECONDS, decode_line, epoch_seconds, file_format,
+                                 is_decimal, is_valid_id, split_genres, strip_one_cr)
 
 # One CSV field: either free of commas and quotes, or quoted with inner quotes doubled.
 _CSV_FIELD = r'([^",]*|"(?:[^"]|"")*")'
@@ -62,6 +62,22 @@ def read_line_files(spark: SparkSession, path: str, binary: bool = False) -> Dat
     return out.select("file_name", "line_no", F.col("value").alias("line"))
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """The rows of `df` meeting `condition`, with `columns`.
+
+    Emitted through a generator (zero or one row per input row) rather than a
+    filter: Catalyst would push a filter below the classifying projections and
+    re-evaluate every split and regular expression inside the predicate, while
+    here each check runs once per line in the projection.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
+def _of_format(lines: DataFrame, fmt: str | None) -> DataFrame:
+    """Lines of files of one format ('csv' or 'dat'), or all when None."""
+    return lines if fmt is None else lines.where(file_format("file_name") == fmt)
+
+
 # ---------------------------------------------------------------- ratings
 
 
@@ -69,31 +85,42 @@ def classify_rating_lines(rating_lines: DataFrame) -> DataFrame:
     """Every rating line of a csv or dat file with its parse and verdict.
 
     Columns: file_name, line_no, line, fmt, skipped (header or blank),
-    reason (null when valid), userid, movieid, rating, ts.
+    reason (null when valid), userid, movieid, rating, ts.  The typed columns
+    are meaningful only when the line is valid.
+
+    The checks are computed in stages, each a column of its own, so every
+    regular expression and cast runs once per line.
     """
     fmt = file_format("file_name")
-    body = strip_one_cr("line")
     df = (rating_lines.where(fmt.isNotNull())
-          .select("file_name", "line_no", "line", fmt.alias("fmt"), body.alias("_body")))
-    fields = F.when(F.col("fmt") == "csv", F.split("_body", ",", -1)).otherwise(
-        F.split("_body", "::", -1))
-    df = df.withColumn("_f", fields)
-    f = [F.col("_f")[i] for i in range(4)]
-    skipped = ((F.col("fmt") == "csv") & (F.col("line_no") == 1)) | (F.col("_body") == "")
-    reason = (F.when(skipped, F.lit(None).cast("string"))
-              .when(F.size("_f") != 4, "field_count")
-              .when(~(is_valid_id(f[0]) & is_valid_id(f[1])), "bad_id")
-              .when(~is_decimal(f[2]), "bad_rating")
-              .when(~is_valid_epoch(f[3]), "bad_timestamp"))
-    valid = ~skipped & reason.isNull()
-    return df.select(
+          .select("file_name", "line_no", "line", fmt.alias("fmt"),
+                  strip_one_cr("line").alias("_body")))
+    df = df.withColumn("_f", F.when(F.col("fmt") == "csv", F.split("_body", ",", -1))
+                       .otherwise(F.split("_body", "::", -1)))
+    f = [F.get("_f", i) for i in range(4)]
+    df = df.select(
         "file_name", "line_no", "line", "fmt",
-        skipped.alias("skipped"),
-        reason.alias("reason"),
-        F.when(valid, f[0].cast("int")).alias("userid"),
-        F.when(valid, f[1].cast("int")).alias("movieid"),
-        F.when(valid, f[2].try_cast("double")).alias("rating"),
-        F.when(valid, epoch_to_timestamp(f[3])).alias("ts"),
+        (((F.col("fmt") == "csv") & (F.col("line_no") == 1)) | (F.col("_body") == ""))
+        .alias("skipped"),
+        (F.size("_f") == 4).alias("_four"),
+        (is_valid_id(f[0]) & is_valid_id(f[1])).alias("_ids_ok"),
+        is_decimal(f[2]).alias("_rating_ok"),
+        is_decimal(f[3]).alias("_ts_digits"),
+        epoch_seconds(f[3]).alias("_secs"),
+        f[0].try_cast("int").alias("userid"),
+        f[1].try_cast("int").alias("movieid"),
+        f[2].try_cast("double").alias("rating"),
+    )
+    ts_ok = F.col("_ts_digits") & F.coalesce(F.col("_secs") <= F.lit(MAX_EPOCH_SECONDS), F.lit(False))
+    reason = (F.when(F.col("skipped"), F.lit(None).cast("string"))
+              .when(~F.col("_four"), "field_count")
+              .when(~F.col("_ids_ok"), "bad_id")
+              .when(~F.col("_rating_ok"), "bad_rating")
+              .when(~ts_ok, "bad_timestamp"))
+    return df.select(
+        "file_name", "line_no", "line", "fmt", "skipped", reason.alias("reason"),
+        "userid", "movieid", "rating",
+        F.when(ts_ok, F.timestamp_seconds("_secs")).alias("ts"),
     )
 
 
@@ -103,11 +130,9 @@ def parse_rating_lines(rating_lines: DataFrame, fmt: str | None = None) -> DataF
     `fmt` ('csv' or 'dat') keeps only files of that format; None keeps both.
     Repeated lines all appear.
     """
-    df = classify_rating_lines(rating_lines)
-    if fmt is not None:
-        df = df.where(F.col("fmt") == fmt)
-    return (df.where(~F.col("skipped") & F.col("reason").isNull())
-            .select("file_name", "line_no", "userid", "movieid", "rating", "ts"))
+    df = classify_rating_lines(_of_format(rating_lines, fmt))
+    return rows_where(df, ~F.col("skipped") & F.col("reason").isNull(),
+                      ["file_name", "line_no", "userid", "movieid", "rating", "ts"])
 
 
 def bad_rating_lines(rating_lines: DataFrame, fmt: str | None = None) -> DataFrame:
@@ -116,11 +141,9 @@ def bad_rating_lines(rating_lines: DataFrame, fmt: str | None = None) -> DataFra
     The reason is the first of 'field_count', 'bad_id', 'bad_rating' and
     'bad_timestamp' that applies.  Headers and blank lines are not listed.
     """
-    df = classify_rating_lines(rating_lines)
-    if fmt is not None:
-        df = df.where(F.col("fmt") == fmt)
-    return (df.where(~F.col("skipped") & F.col("reason").isNotNull())
-            .select("file_name", "line_no", "line", "reason"))
+    df = classify_rating_lines(_of_format(rating_lines, fmt))
+    return rows_where(df, ~F.col("skipped") & F.col("reason").isNotNull(),
+                      ["file_name", "line_no", "line", "reason"])
 
 
 # ---------------------------------------------------------------- movies
@@ -194,11 +217,9 @@ def parse_movie_lines(movie_lines: DataFrame, fmt: str | None = None) -> DataFra
     dat title runs from the first to the last '::' and loses a pair of quotes
     only when they enclose it whole.  Genres split on '|' as stored.
     """
-    df = classify_movie_lines(movie_lines)
-    if fmt is not None:
-        df = df.where(F.col("fmt") == fmt)
-    return (df.where(~F.col("skipped") & F.col("reason").isNull())
-            .select("file_name", "line_no", "movieid", "title", "genres"))
+    df = classify_movie_lines(_of_format(movie_lines, fmt))
+    return rows_where(df, ~F.col("skipped") & F.col("reason").isNull(),
+                      ["file_name", "line_no", "movieid", "title", "genres"])
 
 
 def bad_movie_lines(movie_lines: DataFrame, fmt: str | None = None) -> DataFrame:
@@ -207,11 +228,9 @@ def bad_movie_lines(movie_lines: DataFrame, fmt: str | None = None) -> DataFrame
     The reason is 'malformed' (wrong field layout or an open quote) or
     'bad_id'.  Headers and blank lines are not listed.
     """
-    df = classify_movie_lines(movie_lines)
-    if fmt is not None:
-        df = df.where(F.col("fmt") == fmt)
-    return (df.where(~F.col("skipped") & F.col("reason").isNotNull())
-            .select("file_name", "line_no", "text", "reason"))
+    df = classify_movie_lines(_of_format(movie_lines, fmt))
+    return rows_where(df, ~F.col("skipped") & F.col("reason").isNotNull(),
+                      ["file_name", "line_no", "text", "reason"])
 
 
 # ---------------------------------------------------------------- load report

@@ -18,6 +18,10 @@ from ..schemas import TABLE_SCHEMAS
 from ..workspace import id_prefix
 
 
+# Text formats keep timestamps to the microsecond, as Parquet does.
+_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -31,6 +35,8 @@ def read_table(spark: SparkSession, path: str | Iterable[str], fmt: str = "parqu
     arrays included, with 64-bit ids and columns in alphabetical order.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    if fmt in ("json", "csv"):
+        options.setdefault("timestampFormat", _MICROS_FORMAT)
     reader = spark.read.format(fmt).options(**options)
     if schema is not None and fmt != "parquet":
         reader = reader.schema(schema)
@@ -51,6 +57,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "app
     """Write a table: 'append' adds rows next to the existing ones, never
     deduplicating; 'overwrite' replaces the table (use it only for a table
     that the same job is not reading)."""
+    if fmt in ("json", "csv"):
+        options.setdefault("timestampFormat", _MICROS_FORMAT)
     df.write.format(fmt).mode(mode).options(**options).save(path)
 
 
