@@ -197,3 +197,14 @@ def run_approx_top_k_per_user(spark: SparkSession, data_dir: str, k: int = 5,
     """Each stored-model user's k best movies, searching a share of movie clusters."""
     uf, mf = _stored_model(spark, data_dir)
     return factors.approx_top_k_per_user(uf, mf, k, probe=probe)
+
+
+def run_recommend_for_all_users_titled(spark: SparkSession, data_dir: str,
+                                       out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """The titled rows of the recommendation job: movieid, rating, userid, title, genres.
+
+    Same fit and ranking as :func:`run_recommend_for_all_users`; each
+    recommendation joins every catalogue document of its movie, so movies
+    missing from the catalogue vanish and documents stored twice give two rows.
+    """
+    return run_recommend_for_all_users(spark, data_dir, out_dir, k, titled=True)
