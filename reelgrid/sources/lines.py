@@ -9,8 +9,8 @@ files (see :func:`read_line_files`).  The file name's suffix picks the format:
 * ``dat`` files: no header; fields are separated by ``::``.  Catalogues are
   ISO-8859-1.
 
-Every function classifies each line in one projection, so parsing is a narrow
-transformation: no shuffle, no Python, and the same code runs on streams.
+Every function classifies each line with column expressions, so parsing is a
+narrow transformation: no shuffle, no Python, and the same code runs on streams.
 Valid lines become typed rows; each other non-blank line gets the first
 reason that applies, and a load sets it aside.
 """
@@ -44,16 +44,17 @@ def read_line_files(spark: SparkSession, path: str, binary: bool = False) -> Dat
 
     text = (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("value"),
+                    F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_block_start").alias("_block"),
                     F.monotonically_increasing_id().alias("_row")))
-    blocks = (text.groupBy("file_name", "_block")
+    blocks = (text.groupBy("_path", "_block")
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_block")
+    before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_block")
                               .rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select("file_name", "_block", "_first",
+    blocks = blocks.select("_path", "_block", "_first",
                            F.coalesce(before, F.lit(0)).alias("_offset"))
-    out = (text.join(blocks, ["file_name", "_block"])
+    out = (text.join(blocks, ["_path", "_block"])
            .select("file_name",
                    (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
                    F.col("value")))
@@ -81,17 +82,18 @@ def _of_format(lines: DataFrame, fmt: str | None) -> DataFrame:
 # ---------------------------------------------------------------- ratings
 
 
-def classify_rating_lines(rating_lines: DataFrame) -> DataFrame:
+def classify_rating_lines(rating_lines: DataFrame, force_fmt: str | None = None) -> DataFrame:
     """Every rating line of a csv or dat file with its parse and verdict.
 
     Columns: file_name, line_no, line, fmt, skipped (header or blank),
     reason (null when valid), userid, movieid, rating, ts.  The typed columns
-    are meaningful only when the line is valid.
+    are meaningful only when the line is valid.  `force_fmt` ('csv' or 'dat')
+    applies one format to every file whatever its name.
 
     The checks are computed in stages, each a column of its own, so every
     regular expression and cast runs once per line.
     """
-    fmt = file_format("file_name")
+    fmt = F.lit(force_fmt) if force_fmt else file_format("file_name")
     df = (rating_lines.where(fmt.isNotNull())
           .select("file_name", "line_no", "line", fmt.alias("fmt"),
                   strip_one_cr("line").alias("_body")))
@@ -164,12 +166,13 @@ def _csv_unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def classify_movie_lines(movie_lines: DataFrame) -> DataFrame:
+def classify_movie_lines(movie_lines: DataFrame, force_fmt: str | None = None) -> DataFrame:
     """Every catalogue line of a csv or dat file with its parse and verdict.
 
-    Columns: file_name, line_no, text, fmt, skipped, reason, movieid, title, genres.
+    Columns: file_name, line_no, text, fmt, skipped, reason, movieid, title,
+    genres.  `force_fmt` applies one format to every file whatever its name.
     """
-    fmt = file_format("file_name")
+    fmt = F.lit(force_fmt) if force_fmt else file_format("file_name")
     df = (movie_lines.where(fmt.isNotNull())
           .select("file_name", "line_no", fmt.alias("fmt"), "raw"))
     df = df.withColumn("text", decode_line("raw", "fmt")).drop("raw")
@@ -256,3 +259,58 @@ def line_counts(movie_lines: DataFrame, rating_lines: DataFrame) -> DataFrame:
 
     return (per_file(classify_movie_lines(movie_lines), "movies")
             .unionByName(per_file(classify_rating_lines(rating_lines), "ratings")))
+
+
+# ---------------------------------------------------------------- file readers
+
+_ON_ERROR = ("fail", "drop", "quarantine")
+
+
+def _check_policy(on_error: str, fmt: str | None) -> None:
+    if on_error not in _ON_ERROR:
+        raise ValueError(f"on_error must be one of {_ON_ERROR}, not {on_error!r}")
+    if fmt not in (None, "csv", "dat"):
+        raise ValueError(f"fmt must be 'csv', 'dat' or None (by file suffix), not {fmt!r}")
+
+
+def _apply_policy(classified: DataFrame, good_cols: list[str], bad_cols: list[str],
+                  on_error: str):
+    good = rows_where(classified, ~F.col("skipped") & F.col("reason").isNull(), good_cols)
+    bad = rows_where(classified, ~F.col("skipped") & F.col("reason").isNotNull(), bad_cols)
+    if on_error == "quarantine":
+        return good, bad
+    if on_error == "fail":
+        first = bad.limit(1).collect()
+        if first:
+            row = first[0]
+            raise ValueError(f"bad line {row['file_name']}:{row['line_no']} ({row['reason']})")
+    return good
+
+
+def read_ratings(spark: SparkSession, path: str, fmt: str | None = None,
+                 on_error: str = "fail"):
+    """Typed ratings from rating files: file_name, line_no, userid, movieid, rating, ts.
+
+    The format comes from each file's suffix unless `fmt` names one for all
+    files.  Bad lines fail the read ('fail', after one pass that looks for
+    the first), are discarded ('drop'), or are returned as a second DataFrame
+    of (file_name, line_no, line, reason) ('quarantine').  Headers and blank
+    lines are always skipped.
+    """
+    _check_policy(on_error, fmt)
+    classified = classify_rating_lines(read_line_files(spark, path), fmt)
+    return _apply_policy(classified, ["file_name", "line_no", "userid", "movieid", "rating", "ts"],
+                         ["file_name", "line_no", "line", "reason"], on_error)
+
+
+def read_movies(spark: SparkSession, path: str, fmt: str | None = None,
+                on_error: str = "fail"):
+    """Typed movies from catalogue files: file_name, line_no, movieid, title, genres.
+
+    Bytes are decoded by format (ISO-8859-1 for 'dat', UTF-8 otherwise);
+    `fmt` and `on_error` as in :func:`read_ratings`.
+    """
+    _check_policy(on_error, fmt)
+    classified = classify_movie_lines(read_line_files(spark, path, binary=True), fmt)
+    return _apply_policy(classified, ["file_name", "line_no", "movieid", "title", "genres"],
+                         ["file_name", "line_no", "text", "reason"], on_error)

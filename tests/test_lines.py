@@ -166,3 +166,25 @@ def test_read_line_files_numbers_lines(spark, scratch):
     raw = L.read_line_files(spark, os.path.join(folder, "movies.dat"), binary=True)
     titles = {r.movieid: r.title for r in L.parse_movie_lines(raw).collect()}
     assert titles == {1: "Café (1999)", 2: "B"}
+
+
+def test_file_readers_policies_and_format_override(spark, scratch):
+    import pytest
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0"), "w") as f:
+        f.write("1::1::4::1000000000\nx::1::4::1000000000\n2::3::3.5::1000000060\n")
+    path = os.path.join(folder, "part-0")
+    good, bad = L.read_ratings(spark, path, fmt="dat", on_error="quarantine")
+    assert sorted((r.userid, r.movieid) for r in good.collect()) == [(1, 1), (2, 3)]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(2, "bad_id")]
+    assert L.read_ratings(spark, path, fmt="dat", on_error="drop").count() == 2
+    with pytest.raises(ValueError, match="bad_id"):
+        L.read_ratings(spark, path, fmt="dat")
+    assert L.read_ratings(spark, path, on_error="drop").count() == 0
+    with pytest.raises(ValueError):
+        L.read_ratings(spark, path, fmt="tsv")
+    with open(os.path.join(folder, "catalogue"), "wb") as f:
+        f.write("movieId,title,genres\n5,\"Été, The (1999)\",Drama\n".encode("utf-8"))
+    movies = L.read_movies(spark, os.path.join(folder, "catalogue"), fmt="csv")
+    assert [(r.movieid, r.title) for r in movies.collect()] == [(5, "Été, The (1999)")]
