@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .broadcast import broadcast_if_small
+from .broadcast import DEFAULT_BROADCAST_BYTES, measured_bytes
+from .joins import DEFAULT_HOT_ROWS, skew_join
 
 RANK = 10
 _CANDIDATES = T.StructType([
@@ -46,17 +47,21 @@ def dot(u: str, m: str, rank: int = RANK):
 
 
 def score_pairs(pairs: DataFrame, user_factors: DataFrame, movie_factors: DataFrame,
-                rank: int = RANK) -> DataFrame:
+                rank: int = RANK, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """`pairs` (with userid and movieid) plus `prediction`, the model's score.
 
     Pairs whose user or movie has no factors are dropped.  The movie factors
-    are broadcast when they measure small; the user factors, which grow with
-    the users, join by a shuffle on userid.
+    are broadcast when they measure small, else joined like the user factors:
+    those grow with the users and join by a shuffle on userid, with the rows
+    of very active users spread over several tasks (:func:`.joins.skew_join`).
     """
     uf = user_factors.select(F.col("id").alias("userid"), F.col("features").alias("_u"))
-    mf = broadcast_if_small(movie_factors.select(F.col("id").alias("movieid"),
-                                                 F.col("features").alias("_m")))
-    joined = pairs.join(uf, "userid").join(mf, "movieid")
+    mf = movie_factors.select(F.col("id").alias("movieid"), F.col("features").alias("_m"))
+    with_users = skew_join(pairs, uf, "userid", hot_rows=hot_rows)
+    if measured_bytes(mf) <= DEFAULT_BROADCAST_BYTES:
+        joined = with_users.join(F.broadcast(mf), "movieid")
+    else:
+        joined = skew_join(with_users, mf, "movieid", hot_rows=hot_rows)
     return joined.select(*pairs.columns, dot("_u", "_m", rank).cast("float").alias("prediction"))
 
 
@@ -168,11 +173,16 @@ def attach_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     """Recommendations joined to every catalogue document of their movie.
 
     Inner join: movies missing from the catalogue vanish, documents stored
-    twice give two rows.  The catalogue is broadcast when it measures small,
-    which also keeps a movie recommended to most users off one reducer.
+    twice give two rows.  The catalogue is broadcast when it measures small;
+    otherwise a movie recommended to most users is spread over several
+    tasks by a salted join.
     """
-    cat = broadcast_if_small(movies.select("movieid", "title", "genres"))
-    return recs.join(cat, "movieid").select("userid", "movieid", "rating", "title", "genres")
+    cat = movies.select("movieid", "title", "genres")
+    if measured_bytes(cat) <= DEFAULT_BROADCAST_BYTES:
+        joined = recs.join(F.broadcast(cat), "movieid")
+    else:
+        joined = skew_join(recs, cat, "movieid")
+    return joined.select("userid", "movieid", "rating", "title", "genres")
 
 
 def already_rated(ranked: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -88,3 +88,24 @@ def test_approx_top_k_recall_and_exact_scores(spark, sf001):
     for r in approx[:200]:
         want = float(np.dot(uf[r.userid], mf[r.movieid]))
         assert abs(r.rating - want) <= 1e-6 * max(1.0, abs(want))
+
+
+def test_skew_join_matches_plain_join_with_a_hot_key(spark):
+    from helpers import normalise
+
+    from reelgrid.operators.joins import skew_join
+    # Made-up pairs: user 7 holds most rows, user 9 has no factors.
+    rows = [(i, 7, i % 5) for i in range(300)] + [(1000 + i, i % 4, 1) for i in range(40)]
+    rows += [(2000, 9, 1)]
+    pairs = spark.createDataFrame(rows, "_id bigint, userid bigint, movieid bigint")
+    users = spark.createDataFrame([(u, [float(u), 1.0]) for u in (0, 1, 2, 3, 7)],
+                                  "userid bigint, _u array<float>")
+    for how in ("inner", "left"):
+        want = pairs.join(users, "userid", how)
+        got = skew_join(pairs, users, "userid", how, hot_rows=50)
+        assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+    movies = factor_df(spark, [(m, [1.0, float(m)]) for m in range(5)])
+    ufac = factor_df(spark, [(u, [float(u), 1.0]) for u in (0, 1, 2, 3, 7)])
+    scored = factors.score_pairs(pairs, ufac, movies, rank=2, hot_rows=50).collect()
+    assert len(scored) == 340
+    assert all(r.prediction == float(r.userid) + float(r.movieid) for r in scored)
