@@ -188,3 +188,32 @@ def test_file_readers_policies_and_format_override(spark, scratch):
         f.write("movieId,title,genres\n5,\"Été, The (1999)\",Drama\n".encode("utf-8"))
     movies = L.read_movies(spark, os.path.join(folder, "catalogue"), fmt="csv")
     assert [(r.movieid, r.title) for r in movies.collect()] == [(5, "Été, The (1999)")]
+
+
+def test_both_formats_parse_alike_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    record = st.tuples(st.integers(1, 2**31 - 1), st.integers(1, 2**31 - 1),
+                       st.sampled_from(["0.5", "3", "4.5", "5.0", "10"]),
+                       st.integers(0, 4_000_000_000), st.sampled_from(["", ".5", ".25", ".000001"]))
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(record, min_size=1, max_size=12))
+    def check(records):
+        csv = ["userId,movieId,rating,timestamp"] + [f"{u},{m},{r},{t}{f}" for u, m, r, t, f in records]
+        dat = [f"{u}::{m}::{r}::{t}{f}" for u, m, r, t, f in records]
+        rows = ([("x.csv", i + 1, s) for i, s in enumerate(csv)]
+                + [("x.dat", i + 1, s) for i, s in enumerate(dat)])
+        parsed = L.parse_rating_lines(rating_lines(spark, rows)).collect()
+        by_file = {"x.csv": [], "x.dat": []}
+        for p in sorted(parsed, key=lambda p: p.line_no):
+            by_file[p.file_name].append((p.userid, p.movieid, p.rating,
+                                         p.ts.replace(tzinfo=dt.timezone.utc).timestamp()))
+        assert by_file["x.csv"] == by_file["x.dat"]
+        want = [(u, m, float(r), t + float("0" + f) if f else float(t)) for u, m, r, t, f in records]
+        got = by_file["x.dat"]
+        assert [g[:3] for g in got] == [w[:3] for w in want]
+        assert all(abs(g[3] - w[3]) < 1e-6 for g, w in zip(got, want))
+
+    check()
