@@ -398,3 +398,34 @@ def run_load_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_load_dat_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the '::'-separated catalogue and rating files; same report."""
     return run_load_dataset(spark, data_dir, "dat")
+
+
+def _load_report_sql(fmt: str) -> str:
+    """Reference SQL for the report of a load of one format."""
+    return f"""
+WITH pm AS (SELECT * FROM ({PARSED_MOVIES_SQL}) WHERE suffix(file_name, '{fmt}')),
+     pr AS (SELECT * FROM ({PARSED_RATINGS_SQL}) WHERE suffix(file_name, '{fmt}')),
+     all_movies AS (SELECT genres FROM movies UNION ALL SELECT genres FROM pm),
+     counts AS (
+       SELECT (SELECT count(*) FROM movies) AS movies_before,
+              (SELECT count(*) FROM pm) AS movies_added,
+              (SELECT count(*) FROM ratings) AS ratings_before,
+              (SELECT count(*) FROM pr) AS ratings_added,
+              (SELECT count(*) FROM users) AS users_before,
+              (SELECT count(*) FROM (SELECT userid FROM users
+                                     UNION SELECT CAST(userid AS BIGINT) FROM pr)) AS users_after,
+              (SELECT count(*) FROM movie_stats) AS stats_before,
+              (SELECT count(*) FROM (SELECT movieid FROM movie_stats
+                                     UNION SELECT CAST(movieid AS BIGINT) FROM pr)) AS stats_after,
+              (SELECT count(DISTINCT g) FROM (SELECT unnest(genres) AS g FROM all_movies)) AS genres_after)
+SELECT 'movies' AS table_name, movies_before AS rows_before,
+       movies_before + movies_added AS rows_after, movies_added AS rows_added FROM counts
+UNION ALL SELECT 'ratings', ratings_before, ratings_before + ratings_added, ratings_added FROM counts
+UNION ALL SELECT 'users', users_before, users_after, users_after - users_before FROM counts
+UNION ALL SELECT 'movie_stats', stats_before, stats_after, stats_after - stats_before FROM counts
+UNION ALL SELECT 'genres', 0, genres_after, genres_after FROM counts
+"""
+
+
+LOAD_CSV_DATASET_SQL = _load_report_sql("csv")
+LOAD_DAT_DATASET_SQL = _load_report_sql("dat")

@@ -208,3 +208,10 @@ def run_recommend_for_all_users_titled(spark: SparkSession, data_dir: str,
     missing from the catalogue vanish and documents stored twice give two rows.
     """
     return run_recommend_for_all_users(spark, data_dir, out_dir, k, titled=True)
+
+
+RECOMMEND_FROM_STORED_FACTORS_SQL = f"""
+SELECT 'recommendations' AS table_name, count(*) AS rows_added FROM ({TOP_K_PER_USER_SQL})
+UNION ALL
+SELECT 'recommendationstitle', count(*) FROM ({TOP_K_TITLED_SQL})
+"""

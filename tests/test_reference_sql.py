@@ -33,6 +33,9 @@ CASES = [
     (loading.run_bad_movie_lines, loading.BAD_MOVIE_LINES_SQL),
     (loading.run_load_row_counts, loading.LOAD_ROW_COUNTS_SQL),
     (loading.run_merge_user_counters, loading.MERGE_USER_COUNTERS_SQL),
+    (loading.run_load_csv_dataset, loading.LOAD_CSV_DATASET_SQL),
+    (loading.run_load_dat_dataset, loading.LOAD_DAT_DATASET_SQL),
+    (recommending.run_recommend_from_stored_factors, recommending.RECOMMEND_FROM_STORED_FACTORS_SQL),
     (loading.run_merge_movie_totals, loading.MERGE_MOVIE_TOTALS_SQL),
     (recommending.run_score_rating_pairs, recommending.SCORE_RATING_PAIRS_SQL),
     (recommending.run_top_k_per_user, recommending.TOP_K_PER_USER_SQL),
