@@ -22,16 +22,21 @@ from . import snapshots
 _GENRE_COUNTS = "name string, count bigint"
 
 
+# Files per micro-batch unless a caller says otherwise: a backlog of many
+# files is processed in bounded batches rather than one huge one.
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None,
                 file_glob: str | None = None) -> DataFrame:
     """A folder of Parquet files as a stream.
 
-    `max_files` caps the files per micro-batch; `file_glob` keeps only files
-    whose name matches it (a data folder holds one file per table).
+    `max_files` caps the files per micro-batch (default 1000); `file_glob`
+    keeps only files whose name matches it (a data folder holds one file per
+    table).
     """
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", max_files or DEFAULT_FILES_PER_BATCH)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
