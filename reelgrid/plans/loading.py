@@ -66,7 +66,7 @@ def run_load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_stored(spark, data_dir, "rating_lines"))
 
 
-# Reference SQL: classified rating lines (the parse, quarantine and count
+# Result SQL: classified rating lines (the parse, quarantine and count
 # results below select from it).
 RATING_LINES_CLASSIFIED_SQL = r"""
 WITH l AS (
@@ -115,7 +115,7 @@ SELECT file_name, line_no, line, reason
 FROM ({RATING_LINES_CLASSIFIED_SQL}) WHERE NOT skipped AND reason IS NOT NULL
 """
 
-# Reference SQL: classified catalogue lines.  ISO-8859-1 decoding maps every
+# Result SQL: classified catalogue lines.  ISO-8859-1 decoding maps every
 # byte to the code point of the same value.
 MOVIE_LINES_CLASSIFIED_SQL = r"""
 WITH d AS (
@@ -401,7 +401,7 @@ def run_load_dat_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_report_sql(fmt: str) -> str:
-    """Reference SQL for the report of a load of one format."""
+    """Result SQL for the report of a load of one format."""
     return f"""
 WITH pm AS (SELECT * FROM ({PARSED_MOVIES_SQL}) WHERE suffix(file_name, '{fmt}')),
      pr AS (SELECT * FROM ({PARSED_RATINGS_SQL}) WHERE suffix(file_name, '{fmt}')),

@@ -49,7 +49,7 @@ def run_top_k_per_user(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return factors.top_k_per_user(uf, mf, k)
 
 
-# Reference SQL: every user x movie score, ranked (the set it ranks is small
+# Result SQL: every user x movie score, ranked (the set it ranks is small
 # in tests; the job itself never forms these pairs).
 TOP_K_PER_USER_SQL = """
 SELECT userid, CAST(rk AS INTEGER) AS rank, movieid, CAST(score AS FLOAT) AS rating FROM (

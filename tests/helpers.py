@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against reference SQL run in DuckDB."""
+"""Comparison helpers: Spark results against SQL statements of the same results, run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs with an exact answer, checked against reference SQL in DuckDB."""
+"""Jobs with an exact answer, checked against SQL statements of the result run in DuckDB."""
 
 from __future__ import annotations
 
