@@ -30,24 +30,33 @@ _CSV_MOVIE_LINE = rf"(?s)^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}\z"
 _DAT_MOVIE_LINE = r"(?s)^(.*?)::(.*)::(.*)\z"
 
 
-def read_line_files(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
-    """Read text files into ``(file_name, line_no, line)`` or ``(..., raw)`` rows.
+def text_lines(reader) -> DataFrame:
+    """Raw lines of a text source with the file and block they came from.
 
-    Files are split across tasks like any text source.  Lines are split on
+    `reader` is ``spark.read`` or ``spark.readStream``; lines are split on
     '\\n' only, so a CRLF file keeps its '\\r' for the parsers to remove.
-    Line numbers (1-based, per file) come from counting the lines of each file
-    block: one small aggregate over (file, block) gives each block's first line
-    number, joined back by block.  With ``binary=True`` the line's bytes are
-    returned undecoded, for files in another character set.
+    """
+    return reader.option("lineSep", "\n")
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(F.col("value"),
+                       F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_name").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("_block"))
+
+
+def number_lines(located: DataFrame, binary: bool = False) -> DataFrame:
+    """Number the lines of whole files: (file_name, line_no, line|raw).
+
+    `located` has value, _path, file_name and _block (from the file metadata)
+    for every line of each file it covers.  Line numbers (1-based, per file)
+    come from counting the lines of each file block: one small aggregate over
+    (file, block) gives each block's first line number, joined back by block.
     """
     from pyspark.sql import Window
 
-    text = (spark.read.option("lineSep", "\n").text(path)
-            .select(F.col("value"),
-                    F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_name").alias("file_name"),
-                    F.col("_metadata.file_block_start").alias("_block"),
-                    F.monotonically_increasing_id().alias("_row")))
+    text = located.withColumn("_row", F.monotonically_increasing_id())
     blocks = (text.groupBy("_path", "_block")
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_block")
@@ -63,6 +72,26 @@ def read_line_files(spark: SparkSession, path: str, binary: bool = False) -> Dat
     return out.select("file_name", "line_no", F.col("value").alias("line"))
 
 
+def read_line_files(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
+    """Read text files into ``(file_name, line_no, line)`` or ``(..., raw)`` rows.
+
+    Files are split across tasks like any text source, and lines are numbered
+    per file by :func:`number_lines`.  With ``binary=True`` the line's bytes
+    are returned undecoded, for files in another character set.
+    """
+    return number_lines(_located(text_lines(spark.read).text(path)), binary)
+
+
+def stream_line_files(spark: SparkSession, path: str, max_files: int = 1000) -> DataFrame:
+    """Text files arriving in a folder as a stream of located lines.
+
+    Each file is read whole within one micro-batch, so a batch can number its
+    lines with :func:`number_lines`.  `max_files` caps the files per batch.
+    """
+    reader = text_lines(spark.readStream).option("maxFilesPerTrigger", max_files)
+    return _located(reader.text(path))
+
+
 def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
     """The rows of `df` meeting `condition`, with `columns`.
 

@@ -85,3 +85,22 @@ def test_ingest_resumes_without_duplicates(spark, odd, scratch):
     same(quarantined, L.bad_rating_lines(lines))
     ids = spark.read.parquet(os.path.join(out, "ratings")).select("_id")
     assert ids.distinct().count() == ids.count()
+
+
+def test_ingest_rating_files_as_they_arrive(spark, scratch):
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    out = os.path.join(scratch, "out")
+    # Made-up rating files; the second arrives after the first load.
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write("userId,movieId,rating,timestamp\r\n1,1,4.0,1000000000\r\nx,2,3,1\r\n2,1,3.5,1000000060\r\n")
+    got = ingest.ingest_rating_files(spark, folder, out, max_files=1)
+    assert sorted((r.file_name, r.line_no, r.userid) for r in got.collect()) == [
+        ("a.csv", 2, 1), ("a.csv", 4, 2)]
+    with open(os.path.join(folder, "b.dat"), "w") as f:
+        f.write("3::5::2::1000000120\n\n4::5::1::1000000180\n")
+    got = ingest.ingest_rating_files(spark, folder, out, max_files=1)
+    assert sorted((r.file_name, r.line_no, r.userid) for r in got.collect()) == [
+        ("a.csv", 2, 1), ("a.csv", 4, 2), ("b.dat", 1, 3), ("b.dat", 3, 4)]
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(r.file_name, r.line_no, r.reason) for r in bad] == [("a.csv", 3, "bad_id")]
