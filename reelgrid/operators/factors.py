@@ -25,6 +25,8 @@ from .broadcast import DEFAULT_BROADCAST_BYTES, measured_bytes
 from .joins import DEFAULT_HOT_ROWS, skew_join
 
 RANK = 10
+# k-means iterations when clustering movie factors for approximate search.
+KMEANS_ITERATIONS = 10
 _CANDIDATES = T.StructType([
     T.StructField("userid", T.LongType()),
     T.StructField("movieid", T.LongType()),
@@ -268,7 +270,7 @@ def approx_top_k_per_user(user_factors: DataFrame, movie_factors: DataFrame, k:
     vecs = movie_factors.select("id", "features",
                                 array_to_vector("features").alias("v"))
     model = KMeans(k=c, seed=seed, featuresCol="v", predictionCol="cluster",
-                   maxIter=20).fit(vecs)
+                   maxIter=KMEANS_ITERATIONS).fit(vecs)
     centers = np.array(model.clusterCenters(), dtype=np.float64)
     c = len(centers)
     assigned = model.transform(vecs).select("id", "features", F.col("cluster").cast("int"))
