@@ -68,10 +68,12 @@ def split_by_problem(checked: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write flagged rows to a quarantine table and the rest as clean ratings.
 
     One pass: the checked rows are written once, partitioned by whether they
-    have a problem.  Returns the folders of the quarantine table (all
-    columns and the problem) and of the clean ratings (without it).
+    have a problem, as a new table ``checked`` below `out_dir`.  Returns the
+    folders of the quarantine rows (all columns and the problem) and of the
+    clean rows (problem null).
     """
     flagged = F.col("problem").isNotNull()
+    table = f"{out_dir}/checked"
     (checked.withColumn("quarantined", flagged)
-     .write.mode("overwrite").partitionBy("quarantined").parquet(out_dir))
-    return f"{out_dir}/quarantined=true", f"{out_dir}/quarantined=false"
+     .write.partitionBy("quarantined").parquet(table))
+    return f"{table}/quarantined=true", f"{table}/quarantined=false"

@@ -8,7 +8,8 @@ deduplicated, so loading the same lines twice stores them twice.
 Written tables go below an output folder: appended rows in ``movies`` and
 ``ratings`` (the full table is the stored one plus these files), merged
 counters in ``users`` and ``movie_stats`` (new tables, never written over the
-ones being read), ``genres`` (replaced) and the ``rejected`` lines.
+ones being read), ``genres`` (a new version replaces the old for readers)
+and the ``rejected`` lines.  No job removes or overwrites files.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import stats
 from ..sources import lines as L
-from ..sources.tables import read_stored, with_new_ids
+from ..sources.tables import read_latest, read_stored, with_new_ids, write_version
 from ..workspace import id_prefix, run_dir
 
 # ------------------------------------------------------------------ parsing
@@ -240,7 +241,7 @@ def run_merge_user_counters(spark: SparkSession, data_dir: str,
     out_dir = out_dir or run_dir(spark, "merge_user_counters")
     parsed = L.parse_rating_lines(read_stored(spark, data_dir, "rating_lines"))
     merged = merge_user_counters(read_stored(spark, data_dir, "users"), parsed)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/users")
+    merged.write.parquet(f"{out_dir}/users")
     return spark.read.parquet(f"{out_dir}/users")
 
 
@@ -250,7 +251,7 @@ def run_merge_movie_totals(spark: SparkSession, data_dir: str,
     out_dir = out_dir or run_dir(spark, "merge_movie_totals")
     parsed = L.parse_rating_lines(read_stored(spark, data_dir, "rating_lines"))
     merged = merge_movie_totals(read_stored(spark, data_dir, "movie_stats"), parsed)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/movie_stats")
+    merged.write.parquet(f"{out_dir}/movie_stats")
     return spark.read.parquet(f"{out_dir}/movie_stats")
 
 
@@ -326,8 +327,9 @@ def load_dataset(movie_lines: DataFrame, rating_lines: DataFrame, movies: DataFr
     """Load catalogue and rating lines of one format (or both) into the tables.
 
     Writes below `out_dir`: appended ``movies`` and ``ratings`` parts, merged
-    ``users`` and ``movie_stats``, the rebuilt ``genres`` and the ``rejected``
-    lines (kind, file_name, line_no, text, reason).  Counters are computed
+    ``users`` and ``movie_stats`` (new tables: `out_dir` must not hold them
+    yet), a new version of ``genres`` and the ``rejected`` lines (kind,
+    file_name, line_no, text, reason).  Counters are computed
     from the rating rows just written, a column read that cuts the lineage
     back to the raw lines.  Returns one report row per written table:
     table_name, rows_before, rows_after, rows_added.
@@ -360,18 +362,18 @@ def load_dataset(movie_lines: DataFrame, rating_lines: DataFrame, movies: DataFr
 
     added_ratings = spark.read.parquet(f"{out_dir}/ratings")
     added_movies = spark.read.parquet(f"{out_dir}/movies")
-    merge_user_counters(users, added_ratings).write.mode("overwrite").parquet(f"{out_dir}/users")
-    merge_movie_totals(movie_stats, added_ratings).write.mode("overwrite").parquet(
-        f"{out_dir}/movie_stats")
+    merge_user_counters(users, added_ratings).write.parquet(f"{out_dir}/users")
+    merge_movie_totals(movie_stats, added_ratings).write.parquet(f"{out_dir}/movie_stats")
     all_movies = movies.select(*added_movies.columns).unionByName(added_movies)
-    stats.genre_dimension(all_movies).write.mode("overwrite").parquet(f"{out_dir}/genres")
+    write_version(stats.genre_dimension(all_movies), f"{out_dir}/genres")
 
     before = {"movies": movies.count(), "ratings": ratings.count(), "users": users.count(),
               "movie_stats": movie_stats.count(), "genres": 0}
     after = {"movies": before["movies"] + added_movies.count(),
              "ratings": before["ratings"] + added_ratings.count()}
-    for name in ("users", "movie_stats", "genres"):
+    for name in ("users", "movie_stats"):
         after[name] = spark.read.parquet(f"{out_dir}/{name}").count()
+    after["genres"] = read_latest(spark, f"{out_dir}/genres").count()
     rows = [(name, before[name], after[name], after[name] - before[name])
             for name in ("movies", "ratings", "users", "movie_stats", "genres")]
     return spark.createDataFrame(

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import documents, stats
 from ..operators.split import train_test_split
-from ..sources.tables import preview, read_stored, typed_movies, typed_ratings
+from ..sources.tables import (preview, read_latest, read_stored, typed_movies, typed_ratings,
+                             write_version)
 from ..workspace import run_dir
 
 
@@ -63,13 +64,13 @@ def run_genre_dimension(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """The genres table rebuilt from the whole catalogue, replacing the old one.
 
-    Written (overwritten) to ``genres`` below `out_dir` and read back.
+    Written as a new version of ``genres`` below `out_dir` (earlier versions
+    stay on disk, readers see the newest) and read back.
     """
     out_dir = out_dir or run_dir(spark, "genre_dimension")
-    table = f"{out_dir}/genres"
-    stats.genre_dimension(read_stored(spark, data_dir, "movies")).write.mode(
-        "overwrite").parquet(table)
-    return spark.read.parquet(table)
+    write_version(stats.genre_dimension(read_stored(spark, data_dir, "movies")),
+                  f"{out_dir}/genres")
+    return read_latest(spark, f"{out_dir}/genres")
 
 
 GENRE_DIMENSION_SQL = f"""
@@ -219,7 +220,7 @@ def run_rating_value_check(spark: SparkSession, data_dir: str,
     checked = documents.rating_value_check(read_stored(spark, data_dir, "ratings"))
     out_dir = out_dir or run_dir(spark, "rating_value_check")
     documents.split_by_problem(checked, out_dir)
-    return spark.read.parquet(out_dir).select(*checked.columns)
+    return spark.read.parquet(f"{out_dir}/checked").select(*checked.columns)
 
 
 RATING_VALUE_CHECK_SQL = """

@@ -8,10 +8,13 @@ as the union of its parts.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.columns import to_int_id
 from ..schemas import TABLE_SCHEMAS
@@ -54,14 +57,78 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append",
                 **options) -> None:
-    """Write a table: 'append' adds rows next to the existing ones, never
-    deduplicating; 'overwrite' replaces the table (use it only for a table
-    that the same job is not reading)."""
+    """Write a table: 'append' adds files next to the existing ones, never
+    deduplicating; 'error' writes a new table and fails if `path` exists.
+
+    Nothing already at `path` is ever removed; to replace a table, write a
+    new version with :func:`write_version`.
+    """
+    if mode not in ("append", "error", "errorifexists"):
+        raise ValueError("write_table appends or creates; use write_version to replace a table")
     if fmt in ("json", "csv"):
         options.setdefault("timestampFormat", _MICROS_FORMAT)
     df.write.format(fmt).mode(mode).options(**options).save(path)
 
 
+def _versions(table_dir: str) -> str:
+    return f"{table_dir}/_versions"
+
+
+def write_version(df: DataFrame, table_dir: str, version: int | None = None) -> str:
+    """Write `df` as a new version of the table in `table_dir`; return its folder.
+
+    Each version goes to a folder of its own and is recorded in a small
+    append-only log once fully written, so readers see either the old or the
+    new table and earlier versions stay untouched.  `version` orders versions
+    (default: the current time in microseconds).
+    """
+    version = time.time_ns() // 1000 if version is None else version
+    path = f"{table_dir}/v{version:020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    spark = df.sparkSession
+    (spark.createDataFrame([(version, path)], "version bigint, path string")
+     .coalesce(1).write.mode("append").parquet(_versions(table_dir)))
+    return path
+
+
+def latest_version(spark: SparkSession, table_dir: str,
+                   before: int | None = None) -> tuple[int, str] | None:
+    """(version, folder) of the newest recorded version, optionally older than `before`."""
+    try:
+        log = spark.read.parquet(_versions(table_dir))
+    except AnalysisException:
+        return None
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    row = log.agg(F.max(F.struct("version", "path")).alias("v")).first()["v"]
+    return None if row is None else (int(row["version"]), row["path"])
+
+
+def read_all_versions(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Every recorded version of a table read as one table (one folder per
+    version number, the newest attempt when a version was written twice).
+
+    Used for tables that grow by recorded parts, such as a stream's batches;
+    `schema` is the table's DDL schema, for when no part exists yet.
+    """
+    try:
+        log = spark.read.parquet(_versions(table_dir))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    paths = [r["p"] for r in log.groupBy("version").agg(F.max("path").alias("p")).collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of a versioned table."""
+    found = latest_version(spark, table_dir)
+    if found is None:
+        raise FileNotFoundError(f"no version of a table in {table_dir}")
+    return spark.read.parquet(found[1])
+
+
 def typed_ratings(ratings: DataFrame) -> DataFrame:
     """Stored rating documents in the training schema, without the document id.
 

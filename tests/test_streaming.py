@@ -81,9 +81,8 @@ def test_ingest_resumes_without_duplicates(spark, odd, scratch):
     cut_into_files(second, os.path.join(src, "b"), 3)
     same(run(), L.parse_rating_lines(lines))
     same(run(), L.parse_rating_lines(lines))
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch")
-    same(quarantined, L.bad_rating_lines(lines))
-    ids = spark.read.parquet(os.path.join(out, "ratings")).select("_id")
+    same(ingest.quarantined_lines(spark, out), L.bad_rating_lines(lines))
+    ids = ingest.stored_ratings(spark, out).select("_id")
     assert ids.distinct().count() == ids.count()
 
 
@@ -102,5 +101,5 @@ def test_ingest_rating_files_as_they_arrive(spark, scratch):
     got = ingest.ingest_rating_files(spark, folder, out, max_files=1)
     assert sorted((r.file_name, r.line_no, r.userid) for r in got.collect()) == [
         ("a.csv", 2, 1), ("a.csv", 4, 2), ("b.dat", 1, 3), ("b.dat", 3, 4)]
-    bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    bad = ingest.quarantined_lines(spark, out).collect()
     assert [(r.file_name, r.line_no, r.reason) for r in bad] == [("a.csv", 3, "bad_id")]

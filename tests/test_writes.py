@@ -13,8 +13,8 @@ def test_rating_check_writes_quarantine_and_clean(spark, odd, scratch):
     checked = statistics.run_rating_value_check(spark, odd, scratch)
     ratings = read_stored(spark, odd, "ratings")
     assert checked.count() == ratings.count()
-    quarantine = spark.read.parquet(f"{scratch}/quarantined=true")
-    clean = spark.read.parquet(f"{scratch}/quarantined=false")
+    quarantine = spark.read.parquet(f"{scratch}/checked/quarantined=true")
+    clean = spark.read.parquet(f"{scratch}/checked/quarantined=false")
     assert quarantine.where(F.col("problem").isNull()).count() == 0
     assert clean.where(F.col("problem").isNotNull()).count() == 0
     assert quarantine.count() + clean.count() == ratings.count()
