@@ -60,3 +60,27 @@ def test_merge_in_pieces_equals_merge_at_once(spark, rows, pieces):
         part = spark.createDataFrame(delta_rows[i::pieces], "userid bigint, ratings bigint")
         current = merge_counters(current, part, "userid", ["ratings"])
     assert normalise(current.collect()) == normalise(once.collect())
+
+
+def test_epoch_text_to_timestamp(spark):
+    import datetime as dt
+
+    from reelgrid.functions.columns import epoch_to_timestamp
+    df = spark.createDataFrame([("1000000000",), ("1000000000.5",), ("2001-09-09",),
+                                ("99999999999999999999",), ("",)], "t string")
+    got = [r.ts for r in df.select(epoch_to_timestamp("t").alias("ts")).collect()]
+    assert got[0].replace(tzinfo=dt.timezone.utc).timestamp() == 1_000_000_000
+    assert got[1].replace(tzinfo=dt.timezone.utc).timestamp() == 1_000_000_000.5
+    assert got[2:] == [None, None, None]
+
+
+def test_broadcast_only_when_measured_small(spark):
+    from reelgrid.operators.broadcast import broadcast_if_small, measured_bytes
+    small = spark.createDataFrame([(1, "a"), (2, "bb")], "id bigint, name string")
+    assert 0 < measured_bytes(small) < 200
+    big = spark.range(0, 10)
+    probe = spark.range(0, 5)
+    joined = probe.join(broadcast_if_small(big, limit=10_000), "id")
+    assert joined.count() == 5
+    kept = broadcast_if_small(big, limit=1)
+    assert kept is big
