@@ -32,17 +32,34 @@ def genre_counts(movies: DataFrame) -> DataFrame:
             .groupBy("name").agg(F.count(F.lit(1)).alias("count")))
 
 
+def number_rows(df: DataFrame, *order: str, name: str = "_n") -> DataFrame:
+    """`df` with `name` numbering its rows 0, 1, 2, ... in the order of `order`.
+
+    Distributed: a range-partitioned sort, then each row's position in its
+    partition plus the rows of the partitions before it (a table with one
+    row per partition, joined back by broadcast).  No step gathers the rows
+    into one task.
+    """
+    tagged = (df.orderBy(*order)
+              .withColumn("_p", F.spark_partition_id())
+              .withColumn("_m", F.monotonically_increasing_id()))
+    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"), F.min("_m").alias("_first"))
+    before = F.sum("_c").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_p", "_first", F.coalesce(before, F.lit(0)).alias("_o"))
+    return (tagged.join(F.broadcast(offsets), "_p")
+            .withColumn(name, F.col("_o") + F.col("_m") - F.col("_first"))
+            .drop("_p", "_m", "_first", "_o"))
+
+
 def genre_dimension(movies: DataFrame) -> DataFrame:
     """The genres table: genre counts numbered 0, 1, ... by name.
 
     Names order by Unicode code point (Spark compares strings by their UTF-8
-    bytes, which is the same order).  The numbering window runs over one
-    partition, which holds one row per distinct genre name: a small table.
+    bytes, which is the same order); the numbering is distributed
+    (:func:`number_rows`).
     """
-    counts = genre_counts(movies)
-    w = Window.orderBy("name")
-    return counts.select((F.row_number().over(w) - 1).cast("int").alias("_id"),
-                         "name", "count")
+    numbered = number_rows(genre_counts(movies), "name", name="_id")
+    return numbered.select(F.col("_id").cast("int").alias("_id"), "name", "count")
 
 
 def user_rating_counts(ratings: DataFrame) -> DataFrame:

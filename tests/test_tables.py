@@ -84,3 +84,11 @@ def test_broadcast_only_when_measured_small(spark):
     assert joined.count() == 5
     kept = broadcast_if_small(big, limit=1)
     assert kept is big
+
+
+def test_number_rows_is_consecutive_across_partitions(spark):
+    from reelgrid.operators.stats import number_rows
+    df = spark.range(0, 5000).selectExpr("id", "cast((id * 7919) % 5000 as string) as k")
+    got = number_rows(df.repartition(13), "k").collect()
+    assert sorted(r._n for r in got) == list(range(5000))
+    assert [r.k for r in sorted(got, key=lambda r: r._n)] == sorted(r.k for r in got)
