@@ -22,9 +22,11 @@ _last_prefix = [0]
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, without a trailing slash."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
