@@ -227,19 +227,20 @@ def _route_users(centers: np.ndarray, radii: np.ndarray, sizes: np.ndarray,
     """
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            u = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            bound = u @ centers.T + np.linalg.norm(u, axis=1)[:, None] * radii[None, :]
-            order = np.argsort(-bound, axis=1, kind="stable")
-            held = np.cumsum(sizes[order], axis=1)
-            need = np.maximum(probes, np.argmax(held >= min(k, sizes.sum()), axis=1) + 1)
-            rows = np.repeat(np.arange(len(pdf)), need)
-            cols = np.concatenate([order[i, :n] for i, n in enumerate(need)])
-            yield pd.DataFrame({"id": pdf["id"].to_numpy()[rows],
-                                "features": pdf["features"].to_numpy()[rows],
-                                "cluster": cols.astype(np.int32)})
+        for batch in batches:
+            # Chunks of users keep the bound matrix (users x clusters) small.
+            for start in range(0, len(batch), 1024):
+                pdf = batch.iloc[start:start + 1024]
+                u = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+                bound = u @ centers.T + np.linalg.norm(u, axis=1)[:, None] * radii[None, :]
+                order = np.argsort(-bound, axis=1, kind="stable")
+                held = np.cumsum(sizes[order], axis=1)
+                need = np.maximum(probes, np.argmax(held >= min(k, sizes.sum()), axis=1) + 1)
+                rows = np.repeat(np.arange(len(pdf)), need)
+                cols = np.concatenate([order[i, :n] for i, n in enumerate(need)])
+                yield pd.DataFrame({"id": pdf["id"].to_numpy()[rows],
+                                    "features": pdf["features"].to_numpy()[rows],
+                                    "cluster": cols.astype(np.int32)})
 
     return run
 
