@@ -302,6 +302,15 @@ def _check_policy(on_error: str, fmt: str | None) -> None:
         raise ValueError(f"fmt must be 'csv', 'dat' or None (by file suffix), not {fmt!r}")
 
 
+def _known_formats(lines: DataFrame, fmt: str | None) -> None:
+    """Fail when a file's suffix names no format and none was given."""
+    if fmt is None:
+        odd = lines.where(file_format("file_name").isNull()).select("file_name").limit(1).collect()
+        if odd:
+            raise ValueError(f"cannot tell the format of {odd[0]['file_name']!r} "
+                             "(expected a csv or dat suffix); pass fmt")
+
+
 def _apply_policy(classified: DataFrame, good_cols: list[str], bad_cols: list[str],
                   on_error: str):
     good = rows_where(classified, ~F.col("skipped") & F.col("reason").isNull(), good_cols)
@@ -321,13 +330,15 @@ def read_ratings(spark: SparkSession, path: str, fmt: str | None = None,
     """Typed ratings from rating files: file_name, line_no, userid, movieid, rating, ts.
 
     The format comes from each file's suffix unless `fmt` names one for all
-    files.  Bad lines fail the read ('fail', after one pass that looks for
+    files; a file with neither suffix fails the read when `fmt` is None.  Bad lines fail the read ('fail', after one pass that looks for
     the first), are discarded ('drop'), or are returned as a second DataFrame
     of (file_name, line_no, line, reason) ('quarantine').  Headers and blank
     lines are always skipped.
     """
     _check_policy(on_error, fmt)
-    classified = classify_rating_lines(read_line_files(spark, path), fmt)
+    lines = read_line_files(spark, path)
+    _known_formats(lines, fmt)
+    classified = classify_rating_lines(lines, fmt)
     return _apply_policy(classified, ["file_name", "line_no", "userid", "movieid", "rating", "ts"],
                          ["file_name", "line_no", "line", "reason"], on_error)
 
@@ -340,6 +351,8 @@ def read_movies(spark: SparkSession, path: str, fmt: str | None = None,
     `fmt` and `on_error` as in :func:`read_ratings`.
     """
     _check_policy(on_error, fmt)
-    classified = classify_movie_lines(read_line_files(spark, path, binary=True), fmt)
+    lines = read_line_files(spark, path, binary=True)
+    _known_formats(lines, fmt)
+    classified = classify_movie_lines(lines, fmt)
     return _apply_policy(classified, ["file_name", "line_no", "movieid", "title", "genres"],
                          ["file_name", "line_no", "text", "reason"], on_error)

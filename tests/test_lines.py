@@ -181,7 +181,8 @@ def test_file_readers_policies_and_format_override(spark, scratch):
     assert L.read_ratings(spark, path, fmt="dat", on_error="drop").count() == 2
     with pytest.raises(ValueError, match="bad_id"):
         L.read_ratings(spark, path, fmt="dat")
-    assert L.read_ratings(spark, path, on_error="drop").count() == 0
+    with pytest.raises(ValueError, match="format"):
+        L.read_ratings(spark, path, on_error="drop")
     with pytest.raises(ValueError):
         L.read_ratings(spark, path, fmt="tsv")
     with open(os.path.join(folder, "catalogue"), "wb") as f:
