@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..workspace import shared_dir
+from ..workspace import run_dir
 
 
 def movie_genre_pairs(movies: DataFrame) -> DataFrame:
@@ -42,13 +42,16 @@ def number_rows(df: DataFrame, *order: str, name: str = "_n") -> DataFrame:
     row per partition, joined back by broadcast).  No step gathers the rows
     into one task.
     """
-    shared_dir(df.sparkSession)
-    # Materialised once (reliable checkpoint in the shared folder), so the
-    # partition sizes and the rows they number come from the same sort.
-    tagged = (df.orderBy(*order)
-              .withColumn("_p", F.spark_partition_id())
-              .withColumn("_m", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    spark = df.sparkSession
+    # Written once to the shared folder and read back, so the partition
+    # sizes and the rows they number come from the same sort (a written table
+    # computes the sort once; an eager checkpoint would compute it twice).
+    path = run_dir(spark, "numbering")
+    (df.orderBy(*order)
+     .withColumn("_p", F.spark_partition_id())
+     .withColumn("_m", F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"), F.min("_m").alias("_first"))
     before = F.sum("_c").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("_p", "_first", F.coalesce(before, F.lit(0)).alias("_o"))
