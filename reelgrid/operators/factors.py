@@ -68,7 +68,13 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, movie_factors: DataFr
 
 
 def _cell_top_k(k: int, rank: int):
-    """Per cell: each user's k best movies of the cell's movie block."""
+    """Per cell: each user's k best movies of the cell's movie block.
+
+    A BLAS matrix product ranks all pairs; every movie within a proven
+    rounding margin of a user's k-th best is then rescored exactly (double
+    precision, position order, as :func:`dot`), so the result equals an exact
+    ranking: equal vectors tie exactly and ties go to the smaller movie id.
+    """
 
     def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
         if users.empty or movies.empty:
@@ -81,16 +87,20 @@ def _cell_top_k(k: int, rank: int):
         mf = np.stack(movies["features"].to_numpy()).astype(np.float64)
         uid = users["id"].to_numpy(np.int64)
         ufe = np.stack(users["features"].to_numpy()).astype(np.float64)
-        scores = np.zeros((len(uid), len(mid)), dtype=np.float64)
-        for j in range(rank):
-            scores += np.multiply.outer(ufe[:, j], mf[:, j])
         kk = min(k, len(mid))
+        approx = ufe @ mf.T
         if kk < len(mid):
-            kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
-            rows, cols = np.nonzero(scores >= kth[:, None])
+            kth = -np.partition(-approx, kk - 1, axis=1)[:, kk - 1]
+            # Any summation order errs by at most rank * eps * |u| * |m|; twice
+            # that (plus headroom) separates no true top-k movie from the cut.
+            margin = (8 * rank * np.finfo(np.float64).eps
+                      * np.linalg.norm(ufe, axis=1) * np.linalg.norm(mf, axis=1).max())
+            rows, cols = np.nonzero(approx >= (kth - margin)[:, None])
         else:
-            rows, cols = np.nonzero(np.ones_like(scores, dtype=bool))
-        vals = scores[rows, cols]
+            rows, cols = np.nonzero(np.ones_like(approx, dtype=bool))
+        vals = np.zeros(len(rows), dtype=np.float64)
+        for j in range(rank):
+            vals += ufe[rows, j] * mf[cols, j]
         # Rows ascending, then score descending, then movie id ascending
         # (movies are sorted by id, so the column index orders by id).
         order = np.lexsort((cols, -vals, rows))
