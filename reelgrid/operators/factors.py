@@ -70,10 +70,11 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, movie_factors: DataFr
 def _cell_top_k(k: int, rank: int):
     """Per cell: each user's k best movies of the cell's movie block.
 
-    A BLAS matrix product ranks all pairs; every movie within a proven
-    rounding margin of a user's k-th best is then rescored exactly (double
-    precision, position order, as :func:`dot`), so the result equals an exact
-    ranking: equal vectors tie exactly and ties go to the smaller movie id.
+    A single-precision BLAS product ranks all pairs; every movie within a
+    proven rounding margin of a user's k-th best is then rescored exactly
+    (double precision, position order, as :func:`dot`), so the result equals
+    an exact ranking: equal vectors tie exactly and ties go to the smaller
+    movie id.
     """
 
     def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
@@ -88,12 +89,14 @@ def _cell_top_k(k: int, rank: int):
         uid = users["id"].to_numpy(np.int64)
         ufe = np.stack(users["features"].to_numpy()).astype(np.float64)
         kk = min(k, len(mid))
-        approx = ufe @ mf.T
+        # Candidates from a single-precision product (the factors are single
+        # precision): any summation order errs by at most rank * eps * |u| * |m|,
+        # so a cut lowered by twice that (plus headroom) keeps every true top-k
+        # movie; the candidates are then rescored exactly below.
+        approx = ufe.astype(np.float32) @ mf.astype(np.float32).T
         if kk < len(mid):
             kth = -np.partition(-approx, kk - 1, axis=1)[:, kk - 1]
-            # Any summation order errs by at most rank * eps * |u| * |m|; twice
-            # that (plus headroom) separates no true top-k movie from the cut.
-            margin = (8 * rank * np.finfo(np.float64).eps
+            margin = (8 * (rank + 2) * float(np.finfo(np.float32).eps)
                       * np.linalg.norm(ufe, axis=1) * np.linalg.norm(mf, axis=1).max())
             rows, cols = np.nonzero(approx >= (kth - margin)[:, None])
         else:
