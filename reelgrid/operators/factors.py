@@ -117,6 +117,14 @@ def _cell_top_k(k: int, rank: int):
     return run
 
 
+def _sizes(user_factors: DataFrame, movie_factors: DataFrame) -> tuple[int, int]:
+    """Row counts of both factor tables, in one job."""
+    sides = (user_factors.select(F.lit(1).alias("u"), F.lit(0).alias("m"))
+             .unionByName(movie_factors.select(F.lit(0).alias("u"), F.lit(1).alias("m"))))
+    row = sides.agg(F.sum("u").alias("u"), F.sum("m").alias("m")).first()
+    return int(row["u"] or 0), int(row["m"] or 0)
+
+
 def _blocks(count: int, size: int, min_blocks: int = 1) -> int:
     return max(1, min_blocks, math.ceil(count / size))
 
@@ -131,8 +139,7 @@ def top_k_scores(user_factors: DataFrame, movie_factors: DataFrame, k: int = 5,
     parallelism) splits small inputs finely enough to keep every core busy.
     """
     spark = user_factors.sparkSession
-    n_users = user_factors.count()
-    n_movies = movie_factors.count()
+    n_users, n_movies = _sizes(user_factors, movie_factors)
     if min_cells is None:
         min_cells = 2 * spark.sparkContext.defaultParallelism
     mb = _blocks(n_movies, movie_block)
@@ -275,8 +282,7 @@ def approx_top_k_per_user(user_factors: DataFrame, movie_factors: DataFrame, k:
     from pyspark.ml.functions import array_to_vector
 
     spark = user_factors.sparkSession
-    n_movies = movie_factors.count()
-    n_users = user_factors.count()
+    n_users, n_movies = _sizes(user_factors, movie_factors)
     if n_movies == 0 or n_users == 0:
         return top_k_per_user(user_factors, movie_factors, k, rank=rank)
     c = clusters or max(1, int(round(math.sqrt(n_movies))))
