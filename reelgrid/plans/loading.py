@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import stats
 from ..sources import lines as L
-from ..sources.tables import read_latest, read_stored, with_new_ids, write_version
+from ..sources.tables import count_rows, read_latest, read_stored, with_new_ids, write_version
 from ..workspace import id_prefix, run_dir
 
 # ------------------------------------------------------------------ parsing
@@ -367,13 +367,17 @@ def load_dataset(movie_lines: DataFrame, rating_lines: DataFrame, movies: DataFr
     all_movies = movies.select(*added_movies.columns).unionByName(added_movies)
     write_version(stats.genre_dimension(all_movies), f"{out_dir}/genres")
 
-    before = {"movies": movies.count(), "ratings": ratings.count(), "users": users.count(),
-              "movie_stats": movie_stats.count(), "genres": 0}
-    after = {"movies": before["movies"] + added_movies.count(),
-             "ratings": before["ratings"] + added_ratings.count()}
-    for name in ("users", "movie_stats"):
-        after[name] = spark.read.parquet(f"{out_dir}/{name}").count()
-    after["genres"] = read_latest(spark, f"{out_dir}/genres").count()
+    counts = count_rows(movies=movies, ratings=ratings, users=users, movie_stats=movie_stats,
+                        added_movies=added_movies, added_ratings=added_ratings,
+                        new_users=spark.read.parquet(f"{out_dir}/users"),
+                        new_stats=spark.read.parquet(f"{out_dir}/movie_stats"),
+                        genres=read_latest(spark, f"{out_dir}/genres"))
+    before = {name: counts[name] for name in ("movies", "ratings", "users", "movie_stats")}
+    before["genres"] = 0
+    after = {"movies": counts["movies"] + counts["added_movies"],
+             "ratings": counts["ratings"] + counts["added_ratings"],
+             "users": counts["new_users"], "movie_stats": counts["new_stats"],
+             "genres": counts["genres"]}
     rows = [(name, before[name], after[name], after[name] - before[name])
             for name in ("movies", "ratings", "users", "movie_stats", "genres")]
     return spark.createDataFrame(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import als, factors
 from ..operators.split import split_sides, train_test_split
-from ..sources.tables import read_stored
+from ..sources.tables import count_rows, read_stored
 from ..workspace import run_dir
 
 
@@ -126,8 +126,10 @@ def recommend_from_factors(user_factors: DataFrame, movie_factors: DataFrame, mo
     (factors.attach_titles(plain, movies)
      .select("movieid", "rating", "userid", "title", "genres")
      .write.mode("append").parquet(titled_path))
-    rows = [("recommendations", spark.read.parquet(plain_path).count()),
-            ("recommendationstitle", spark.read.parquet(titled_path).count())]
+    counts = count_rows(recommendations=spark.read.parquet(plain_path),
+                        recommendationstitle=spark.read.parquet(titled_path))
+    rows = [("recommendations", counts["recommendations"]),
+            ("recommendationstitle", counts["recommendationstitle"])]
     return spark.createDataFrame(rows, "table_name string, rows_added bigint")
 
 

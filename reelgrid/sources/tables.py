@@ -146,6 +146,16 @@ def typed_movies(movies: DataFrame) -> DataFrame:
                          F.col("title"), F.col("genres"))
 
 
+def count_rows(**tables: DataFrame) -> dict[str, int]:
+    """Row counts of several tables in one job: {name: rows}."""
+    parts = [df.select(F.lit(name).alias("t")) for name, df in tables.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {r["t"]: int(r["n"]) for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: found.get(name, 0) for name in tables}
+
+
 def preview(df: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
     """The first `n` rows by `keys` (a top-n, planned without a full sort)."""
     return df.orderBy(*keys).limit(n)
