@@ -435,3 +435,26 @@ UNION ALL SELECT 'genres', 0, genres_after, genres_after FROM counts
 
 LOAD_CSV_DATASET_SQL = _load_report_sql("csv")
 LOAD_DAT_DATASET_SQL = _load_report_sql("dat")
+
+
+def rejected_line_reasons(movie_lines: DataFrame, rating_lines: DataFrame) -> DataFrame:
+    """Lines a load sets aside, counted per file and reason: kind, file_name, reason, lines."""
+    bad = (L.bad_movie_lines(movie_lines).select(F.lit("movies").alias("kind"), "file_name", "reason")
+           .unionByName(L.bad_rating_lines(rating_lines)
+                        .select(F.lit("ratings").alias("kind"), "file_name", "reason")))
+    return bad.groupBy("kind", "file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def run_rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a load would set lines aside: per kind, file and reason, the number of lines."""
+    return rejected_line_reasons(read_stored(spark, data_dir, "movie_lines"),
+                                 read_stored(spark, data_dir, "rating_lines"))
+
+
+REJECTED_LINE_REASONS_SQL = f"""
+SELECT kind, file_name, reason, count(*) AS lines FROM (
+  SELECT 'movies' AS kind, file_name, reason FROM ({BAD_MOVIE_LINES_SQL})
+  UNION ALL
+  SELECT 'ratings' AS kind, file_name, reason FROM ({BAD_RATING_LINES_SQL}))
+GROUP BY kind, file_name, reason
+"""

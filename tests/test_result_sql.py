@@ -32,6 +32,7 @@ CASES = [
     (loading.run_bad_rating_lines, loading.BAD_RATING_LINES_SQL),
     (loading.run_bad_movie_lines, loading.BAD_MOVIE_LINES_SQL),
     (loading.run_load_row_counts, loading.LOAD_ROW_COUNTS_SQL),
+    (loading.run_rejected_line_reasons, loading.REJECTED_LINE_REASONS_SQL),
     (loading.run_merge_user_counters, loading.MERGE_USER_COUNTERS_SQL),
     (loading.run_load_csv_dataset, loading.LOAD_CSV_DATASET_SQL),
     (loading.run_load_dat_dataset, loading.LOAD_DAT_DATASET_SQL),
