@@ -109,3 +109,25 @@ def test_skew_join_matches_plain_join_with_a_hot_key(spark):
     scored = factors.score_pairs(pairs, ufac, movies, rank=2, hot_rows=50).collect()
     assert len(scored) == 340
     assert all(r.prediction == float(r.userid) + float(r.movieid) for r in scored)
+
+
+def test_skew_join_property(spark):
+    from helpers import normalise
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from reelgrid.operators.joins import skew_join
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(st.integers(0, 5), min_size=0, max_size=60),
+           st.lists(st.integers(0, 7), min_size=0, max_size=8, unique=True),
+           st.integers(1, 20))
+    def check(keys, other_keys, hot_rows):
+        big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "rid bigint, k bigint")
+        other = spark.createDataFrame([(k, f"v{k}") for k in other_keys], "k bigint, v string")
+        for how in ("inner", "left"):
+            want = big.join(other, "k", how)
+            got = skew_join(big, other, "k", how, hot_rows=hot_rows).select(*want.columns)
+            assert normalise(got.collect()) == normalise(want.collect())
+
+    check()
