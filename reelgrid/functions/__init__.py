@@ -1,0 +1 @@
+"""Column expressions shared by readers and jobs: parsing checks, casts, decoding."""

@@ -1,0 +1 @@
+"""DataFrame operators: statistics, document rules, split, joins, factor scoring, top-k, ALS."""

@@ -1,0 +1 @@
+"""Jobs of (spark, data folder): statistics, loading and recommending."""
