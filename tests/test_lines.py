@@ -218,3 +218,22 @@ def test_both_formats_parse_alike_property(spark):
         assert all(abs(g[3] - w[3]) < 1e-6 for g, w in zip(got, want))
 
     check()
+
+
+def test_line_numbers_across_many_file_blocks(spark, scratch):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    for name, n in (("a.csv", 3000), ("b.dat", 1700)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("".join(f"{i}::{name}::line {i}\n" for i in range(1, n + 1)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = L.read_line_files(spark, folder)
+        assert df.rdd.getNumPartitions() > 10
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {(r.file_name, r.line_no): r.line for r in rows}
+    assert len(got) == len(rows) == 4700
+    assert all(line.startswith(f"{no}::{name}::") for (name, no), line in got.items())
