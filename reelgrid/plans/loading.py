@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..operators import stats
 from ..sources import lines as L
@@ -321,6 +322,14 @@ def run_append_parsed_movies(spark: SparkSession, data_dir: str,
 # ------------------------------------------------------------------ full load
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def load_dataset(movie_lines: DataFrame, rating_lines: DataFrame, movies: DataFrame,
                  ratings: DataFrame, users: DataFrame, movie_stats: DataFrame,
                  out_dir: str, fmt: str | None = None) -> DataFrame:
@@ -335,6 +344,9 @@ def load_dataset(movie_lines: DataFrame, rating_lines: DataFrame, movies: DataFr
     table_name, rows_before, rows_after, rows_added.
     """
     spark = movies.sparkSession
+    for name in ("users", "movie_stats"):
+        if _exists(spark, f"{out_dir}/{name}"):
+            raise FileExistsError(f"{out_dir}/{name} already exists; load into a new folder")
     movie_rows = L.classify_movie_lines(movie_lines)
     rating_rows = L.classify_rating_lines(rating_lines)
     if fmt is not None:

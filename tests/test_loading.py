@@ -54,3 +54,15 @@ def test_empty_load_changes_nothing(spark, odd, scratch):
     for r in report.collect():
         if r.table_name != "genres":
             assert r.rows_added == 0
+
+
+def test_second_load_into_same_folder_fails_and_keeps_tables(spark, odd, scratch):
+    import pytest
+    loading.run_load_dataset(spark, odd, "dat", scratch)
+    users_before = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/users").collect())
+    ratings_before = spark.read.parquet(f"{scratch}/ratings").count()
+    with pytest.raises(FileExistsError):
+        loading.run_load_dataset(spark, odd, "dat", scratch)
+    users_after = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/users").collect())
+    assert users_after == users_before
+    assert spark.read.parquet(f"{scratch}/ratings").count() == ratings_before
