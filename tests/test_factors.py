@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from reelgrid.operators import factors
 
@@ -65,10 +66,12 @@ def test_lists_flatten_back(spark):
             == sorted((r.userid, r.rank, r.movieid) for r in ranked.collect()))
 
 
-def test_approx_top_k_recall_and_exact_scores(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_top_k_recall_and_exact_scores(spark, request, folder):
     from collections import defaultdict
 
     from reelgrid.plans import recommending
+    sf001 = request.getfixturevalue(folder)
     exact = recommending.run_top_k_per_user(spark, sf001).collect()
     approx = recommending.run_approx_top_k_per_user(spark, sf001).collect()
     found = {(r.userid, r.movieid) for r in approx}
