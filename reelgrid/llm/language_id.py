@@ -130,26 +130,30 @@ def fit_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMo
     return LanguageModel(np.frombuffer(b"".join(table["profile"]), np.float32).reshape(-1, DIMENSIONS), table["lang"].to_numpy(str))
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """doc_id, lang_pred, score and ambiguous for each document (doc_id, text).
+def identify(docs: DataFrame, model: LanguageModel | None, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The given columns of each document, and lang_pred, score and ambiguous for its `text`.
 
     Texts that are null or have no letter, and all texts if there is no model, are "und" with score 0.
     """
-    ready = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    passed = [c for c in columns if c not in ("lang_pred", "score", "ambiguous")]
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    ready = docs.select(*[F.col(f"`{c}`") for c in passed], F.col("text").alias("_text"), letters.alias("_letters"))
+    names = [*passed, "lang_pred", "score", "ambiguous"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(1)):
-                known = batch.column(2).slice(low, high - low).to_numpy(zero_copy_only=False)
-                names, score, close = np.full(high - low, UNKNOWN, dtype=object), np.zeros(high - low), np.ones(high - low, bool)
+            for low, high, data, offsets in text_runs(batch.column(len(passed))):
+                part = batch.slice(low, high - low)
+                known = part.column(len(passed) + 1).to_numpy(zero_copy_only=False)
+                lang, score, close = np.full(high - low, UNKNOWN, dtype=object), np.zeros(high - low), np.ones(high - low, bool)
                 if model:
                     best, belief, near = model.predict(_profiles(data, offsets))
-                    names[known] = np.array(model.names, dtype=object)[best[known]]
+                    lang[known] = np.array(model.names, dtype=object)[best[known]]
                     score[known], close[known] = belief[known], near[known]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), *map(pa.array, (names, score, close))],
-                                                 names=["doc_id", "lang_pred", "score", "ambiguous"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(passed)], *map(pa.array, (lang, score, close))], names=names)
 
-    return ready.mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in ready.schema if f.name in passed]
+    return ready.mapInArrow(run, ", ".join([*kept, "lang_pred string, score double, ambiguous boolean"]))
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
