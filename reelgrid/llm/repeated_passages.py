@@ -92,20 +92,20 @@ def _thin_out(sample: np.ndarray, span: np.ndarray, doc: np.ndarray, place: np.n
                                       names=["sample", "span", "doc", "place"])
 
 
-def _chosen(places: pa.Array, offsets: np.ndarray) -> np.ndarray:
-    """The starts that the packed places of each row cover, as flags over the run's bytes."""
+def _chosen(runs: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """The starts that each row's runs (start, end, start, ...) cover, as flags over the bytes."""
     edge = np.zeros(offsets[-1] + 1, dtype=np.int64)
-    flat = places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    counts = places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    start = np.repeat(offsets[:-1], counts) + (flat >> 26)
-    np.add.at(edge, start, 1)
-    np.add.at(edge, start + (flat >> 16 & 0xFF), -1)
+    flat = runs.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    counts = runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    at = np.repeat(offsets[:-1], counts) + flat
+    np.add.at(edge, at[::2], 1)
+    np.add.at(edge, at[1::2], -1)
     return np.cumsum(edge)[:-1] > 0
 
 
 def _ranked(texts: DataFrame, key: int) -> DataFrame:
-    """Spans (doc, place) that are repeated or open after one pass over (doc, tag, text[, places])."""
-    partial = "places" in texts.columns
+    """Spans (doc, place) that are repeated or open after one pass over (doc, tag, text[, runs])."""
+    partial = "runs" in texts.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -138,8 +138,26 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _by_text(spans: DataFrame) -> DataFrame:
+    """The spans (doc, place) of each text, joined into runs: doc, tag, runs (start, end, start, ...)."""
     tag: Column = F.col("place").bitwiseAND(0xFFFF)
-    return spans.groupBy("doc", tag.alias("tag")).agg(F.collect_list("place").alias("places"))
+    gathered = spans.groupBy("doc", tag.alias("tag")).agg(F.collect_list("place").alias("places"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column(2)
+            count = places.value_lengths().to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), count)
+            place = places.flatten().to_numpy()
+            order = np.lexsort((place, row))
+            row, start, size = row[order], place[order] >> 26, place[order] >> 16 & 0xFF
+            new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (start != np.concatenate([[-1], (start + size)[:-1]])))
+            last = np.append(new[1:], len(row)) - 1
+            runs = np.column_stack([start[new], (start + size)[last]]).ravel()
+            ends = np.concatenate([[0], np.bincount(row[new], minlength=batch.num_rows).cumsum() * 2]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.astype(np.int64)))],
+                                             names=["doc", "tag", "runs"])
+
+    return stored(gathered.mapInArrow(run, "doc long, tag long, runs array<long>"), "runs")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -157,7 +175,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         repeated.append(found.where(F.col("kind") == REPEATED).select("doc", "place"))
         if key < LENGTH:
             unsettled = _by_text(found.where(F.col("kind") == OPEN))
-            todo = texts.select("doc", "tag", "text").join(broadcast_if_small(unsettled), ["doc", "tag"]).select("doc", "tag", "text", "places")
+            todo = texts.select("doc", "tag", "text").join(broadcast_if_small(unsettled), ["doc", "tag"]).select("doc", "tag", "text", "runs")
     spans = repeated[0]
     for more in repeated[1:]:
         spans = spans.union(more)
@@ -184,7 +202,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     [batch.column(0).slice(low, high - low), pa.array(size), pa.array(removed), pa.array(runs[offsets[1:]] - runs[offsets[:-1]]),
                      kept.cast(pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(broadcast_if_small(_by_text(spans)), ["doc", "tag"], "left").select("doc_id", "text", "places")
+    return (texts.join(broadcast_if_small(_by_text(spans)), ["doc", "tag"], "left").select("doc_id", "text", "runs")
             .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
