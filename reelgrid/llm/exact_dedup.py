@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.broadcast import broadcast_if_small
+from ..operators.joins import skew_join
 from .storage import stored
 
 PREFIX_CHARS = 64
@@ -63,7 +64,8 @@ def copy_groups(docs: DataFrame, all_digests: bool = False) -> DataFrame:
                                 F.when(F.col("shared"), F.xxhash64(normalised())).alias("text_key")), "digests")
     several = rows.where("shared")
     groups = (several.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")))
-    grouped = several.join(groups, "text_sha256").select(
+    # One group of copies may hold much of the corpus.
+    grouped = skew_join(several, groups, "text_sha256").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", "text_key")
     alone = rows.where("not shared").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
                                             F.lit(True).alias("kept"), "text_sha256", "text_key")

@@ -1,17 +1,18 @@
 """Near-duplicate documents by compressed MinHash registers and exact verification.
 
 A document is the set of its distinct five-word shingles.  Each set is hashed
-once into 128 registers that keep the smallest hash as a count of leading
-zeros and ten mantissa bits.  Runs of four registers form bands; documents
+once into 256 registers that keep the smallest hash as a count of leading
+zeros and ten mantissa bits.  Runs of five registers form bands; documents
 that share a band are candidates, which the registers' estimate of the
 similarity (corrected for chance agreement) thins out before the full sets
-are compared.  A pair at the threshold of 0.75 misses all 32 bands with a
-probability of about five in a million.
+are compared.  A pair at the threshold of 0.75 misses all 51 bands with a
+probability of about one in a million.
 
 Equal sets are folded into one before anything is paired, and a band's members
-are compared with one of them first.  Only members that this leaves apart are
-compared with each other.  So large groups of copies cost about one comparison
-a document, and no link between different texts that share a band is lost.
+are compared with one of them first, then with the one they most resemble.  Only
+members that this leaves apart are compared with all others.  In large bands the
+registers are compared inside tasks, in blocks of bounded size, and only likely
+pairs leave them; so groups of copies do not multiply into rows.
 """
 
 from __future__ import annotations
@@ -30,9 +31,12 @@ from .components import connected_components
 from .storage import stored
 
 SHINGLE_WORDS = 5
-REGISTERS, BAND = 128, 4
+REGISTERS, BAND = 256, 5
+BANDS = REGISTERS // BAND
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
+# Bands with more members are compared inside tasks, in blocks of CELL_ROWS.
+SMALL_BAND, CELL_ROWS = 8, 512
 
 
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,20 +72,40 @@ def _registers(found: np.ndarray, owner: np.ndarray, rows: int) -> np.ndarray:
     np.minimum.at(least, slot, found << slot_bits)
     filled = np.flatnonzero(least != np.uint64(0xFFFFFFFFFFFFFFFF))
     value = least[filled]
-    zeros = 63 - np.minimum(63, np.floor(np.log2(np.maximum(value >> np.uint64(11), 1).astype(np.float64))).astype(np.int64) + 11)
-    # The bits after the leading one; values too small to have them count as zero.
-    mantissa = ((value << np.minimum(zeros + 1, 63).astype(np.uint64)) >> np.uint64(64 - MANTISSA_BITS)).astype(np.int64)
+    top = np.floor(np.log2(np.maximum(value >> np.uint64(11), 1).astype(np.float64))).astype(np.int64) + 11
+    zeros = 63 - top
+    mantissa = (value << (zeros + 1).astype(np.uint64) >> np.uint64(64 - MANTISSA_BITS)).astype(np.int64)
     out = np.full(rows * REGISTERS, EMPTY, dtype=np.uint16)
-    out[filled] = np.minimum(zeros, 62) << MANTISSA_BITS | mantissa
+    out[filled] = zeros << MANTISSA_BITS | mantissa
     return out.reshape(rows, REGISTERS)
 
 
+def _filled_up(registers: np.ndarray) -> np.ndarray:
+    """Give empty registers the value of another one, so that small sets agree as large ones do.
+
+    Each register tries the same fixed sequence of others, whatever the set, then its next filled neighbour.
+    """
+    known = registers != EMPTY
+    out = registers.copy()
+    for attempt in range(1, 17):
+        source = (mix(np.arange(REGISTERS, dtype=np.uint64) * np.uint64(64) + np.uint64(attempt)) % np.uint64(REGISTERS)).astype(np.int64)
+        row, at = np.nonzero((out == EMPTY) & known[:, source])
+        out[row, at] = registers[row, source[at]]
+    ahead = np.where(np.tile(known, 2), np.arange(2 * REGISTERS), 2 * REGISTERS)
+    ahead = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1][:, :REGISTERS]
+    row, at = np.nonzero((out == EMPTY) & (ahead < 2 * REGISTERS))
+    out[row, at] = registers[row, ahead[row, at] % REGISTERS]
+    return out
+
+
 def _bands(registers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each band of each row, and whether any of its registers is filled."""
-    parts = registers.reshape(len(registers), REGISTERS // BAND, BAND)
-    packed = parts.astype(np.uint64) << (np.arange(BAND, dtype=np.uint64) * np.uint64(16))
-    number = np.arange(1, REGISTERS // BAND + 1, dtype=np.uint64)
-    return mix(packed.sum(axis=2, dtype=np.uint64) ^ mix(number)), (parts != EMPTY).any(axis=2)
+    registers = _filled_up(registers)
+    parts = registers[:, :BANDS * BAND].reshape(len(registers), BANDS, BAND)
+    key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2])
+    for k in range(BAND):
+        key = mix(key ^ parts[:, :, k])
+    return key, (parts != EMPTY).any(axis=2)
 
 
 def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,32 +151,101 @@ def shingle_arrays(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         run, "doc_id long, shingles array<long>")
 
 
-def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sizes allow the threshold and whose registers do not rule it out.
+def _possible(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated similarity of pairs of registers (last axis), and whether 0.75 is possible.
 
-    The estimate is the share of equal registers among those either side fills, less the
-    agreement that chance explains.  Pairs go only if it lies six standard errors below 0.75.
+    The estimate is the share of equal registers among those that either set fills, less the agreement
+    that chance explains.  A pair is possible unless it lies four standard errors under the threshold;
+    the error shrinks as the registers come to hold most of the union.
     """
+    chance = 2.0 ** -MANTISSA_BITS
+    used = REGISTERS - ((left == EMPTY) & (right == EMPTY)).sum(axis=-1)
+    value = (((left == right) & (left != EMPTY)).sum(axis=-1) / used - chance) / (1 - chance)
+    union = np.maximum(sizes * 2 / 1.75, used)
+    error = np.sqrt(0.75 * 0.25 / used * (1 - used / (union + 1)))
+    return value, value >= 0.75 - 4 * error - 1 / used
+
+
+def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose sizes allow the threshold and whose registers do not rule it out."""
     side = sets.select("doc_id", "n_shingles", "registers")
     for name in ("a", "b"):
         pairs = pairs.join(side.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                        F.col("registers").alias(f"r_{name}")), name)
-    pairs = pairs.where(4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b"))
+    pairs = pairs.where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = 2.0 ** -MANTISSA_BITS
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                           for c in ("r_a", "r_b"))
-            either = ((left != EMPTY) | (right != EMPTY)).sum(axis=1)
-            equal = ((left == right) & (left != EMPTY)).sum(axis=1) / either
-            estimate = (equal - chance) / (1 - chance)
-            keep = estimate >= 0.75 - 6 * np.sqrt(0.75 * 0.25 / either)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            if batch.num_rows:
+                left, right = (_matrix(batch.column(c)) for c in ("r_a", "r_b"))
+                _, possible = _possible(left, right, batch.column("n_a").to_numpy())
+                yield batch.select(["a", "b"]).filter(pa.array(possible))
+
+    return pairs.select("a", "b", "r_a", "r_b", "n_a").mapInArrow(run, "a long, b long")
+
+
+def _matrix(registers: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(registers.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+
+def _cell_pairs(cell: pa.RecordBatch, best: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Likely pairs of different groups in one cell of a band; with `best`, each document's likeliest only."""
+    doc, root, size, own, number = (cell.column(c).to_numpy() for c in ("doc_id", "root", "n_shingles", "own", "number"))
+    registers = _matrix(cell.column("registers"))
+    left = np.flatnonzero(own == own.min())
+    right = np.flatnonzero(own == own.max())
+    found = []
+    for low in range(0, len(left), 32):
+        x = left[low:low + 32]
+        value, possible = _possible(registers[x][:, None, :], registers[right][None], size[x][:, None])
+        possible &= (root[x][:, None] != root[right]) & (4 * np.minimum(size[x][:, None], size[right]) >= 3 * np.maximum(size[x][:, None], size[right]))
+        row, column = np.nonzero(possible)
+        found.append((x[row], right[column], value[row, column]))
+    a, b, value = map(np.concatenate, zip(*found))
+    if best:
+        ends, other, value = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([value, value])
+        order = np.lexsort((doc[other], -value, ends))
+        first = order[np.diff(ends[order], prepend=-1) != 0]
+        a, b = ends[first], other[first]
+    else:  # a pair counts in the first band that it shares
+        registers = _filled_up(registers)
+        same = (registers[a][:, :BANDS * BAND] == registers[b][:, :BANDS * BAND]).reshape(-1, BANDS, BAND).all(axis=2)
+        keep = (same.argmax(axis=1) == number[a]) & (doc[a] != doc[b])
+        a, b = a[keep], b[keep]
+    return np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])
+
+
+def _pairs_within(members: DataFrame, best: bool) -> DataFrame:
+    """Likely pairs (a, b) among the members (band, number, n, doc_id, root, n_shingles, registers) of large bands.
+
+    Members are dealt into blocks, and each pair of blocks is a cell of at most about 2 * CELL_ROWS rows.
+    """
+    blocks = F.ceil(F.col("n") / CELL_ROWS).cast("int")
+    cells = (members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "own", "number", "doc_id", "root", "n_shingles", "registers"))
 
-    return pairs.select("a", "b", "r_a", "r_b").mapInArrow(run, "a long, b long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in (*batches, None):
+            if batch is not None and not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest is not None or batch is not None else None
+            if table is None:
+                return
+            whole = table.combine_chunks().to_batches()[0]
+            keys = np.column_stack([whole.column(c).to_numpy() for c in ("band", "low", "high")])
+            cuts = np.flatnonzero((np.diff(keys, axis=0) != 0).any(axis=1)) + 1
+            bounds = [0, *cuts.tolist(), *([whole.num_rows] if batch is None else [])]
+            pairs = [_cell_pairs(whole.slice(low, high - low), best) for low, high in zip(bounds[:-1], bounds[1:])]
+            if pairs:
+                a, b = map(np.concatenate, zip(*pairs))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            rest = whole.slice(bounds[-1])
+
+    key = ["band", "low", "high"]
+    return cells.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long").distinct()
 
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -181,32 +274,35 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     key = ["set_high", "set_low"]
     first = named.groupBy(*key).agg(F.min("doc_id").alias("doc_id"))
     sets = stored(named.join(first, [*key, "doc_id"], "left_semi").dropDuplicates([*key, "doc_id"]), "sets")
-    members = sets.select(F.explode("bands").alias("band"), "doc_id")
-    hubs = (members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-            .where("hub < last").select("band", "hub"))
+    members = sets.select(F.posexplode("bands").alias("number", "band"), "doc_id")
+    hubs = (members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+            .where("hub < last").select("band", "hub", "n"))
     shared = stored(members.join(hubs, "band"), "bands")
 
-    # First each document with the hub it shares most bands with.
-    tries = (shared.where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("doc_id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("best"))
+    # First each document with the first member of a band, where it shares most bands with that one.
+    tries = (shared.where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("times"))
+             .groupBy("doc_id").agg(F.max(F.struct("times", (-F.col("hub")).alias("hub"))).alias("best"))
              .select((-F.col("best.hub")).alias("a"), F.col("doc_id").alias("b")))
-    links = stored(_linked(_likely(tries, sets), docs), "links")
-    roots = connected_components(links)
-
-    # Then whatever shares a band and is still apart.
-    placed = (shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
-    sizes = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    main = (sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("groups"))
-            .where("groups > 1").select("band", F.col("top.root").alias("main")))
-    open_bands = placed.join(main, "band")
-    outside = open_bands.where("root <> main").select("band", F.col("doc_id").alias("x"), F.col("root").alias("x_root"))
-    apart = (outside.join(open_bands, "band").where("x_root <> root and (root = main or x < doc_id)")
-             .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
-    more = stored(_linked(stored(_likely(apart, sets), "candidates"), docs), "links")
+    links = stored(_linked(stored(_likely(tries, sets), "candidates"), docs), "links")
+
+    # Then what is still apart: in small bands all pairs, in large ones the likeliest, and last the others.
+    for best in (True, False):
+        roots = connected_components(links)
+        placed = (shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .select("band", "number", "n", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+        split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+        apart = stored(placed.join(split, "band"), "apart")
+        large = apart.where(F.col("n") > SMALL_BAND).join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
+        pairs = _pairs_within(large, best)
+        if best:
+            small = apart.where(F.col("n") <= SMALL_BAND).select("band", "doc_id", "root")
+            other = small.toDF("band", "b", "other")
+            pairs = pairs.union(_likely(small.join(other, "band").where("root <> other and doc_id < b")
+                                        .select(F.col("doc_id").alias("a"), "b").distinct(), sets))
+        links = links.union(stored(_linked(stored(pairs, "candidates"), docs), "links"))
 
     same_id = named.select("doc_id", *key).join(first.withColumnRenamed("doc_id", "a"), key).select("a", F.col("doc_id").alias("b"))
-    groups = connected_components(links.union(more))
+    groups = connected_components(links)
     best = (same_id.join(groups.withColumnRenamed("node", "a"), "a", "left")
             .groupBy(F.col("b").alias("doc_id")).agg(F.min(F.coalesce("root", "a")).alias("root")))
     return (rows.select("doc_id", "n_shingles").join(best, "doc_id", "left")
