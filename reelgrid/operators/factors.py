@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .broadcast import DEFAULT_BROADCAST_BYTES, measured_bytes
+from ..workspace import shared_dir
+from .broadcast import DEFAULT_BROADCAST_BYTES, broadcast_if_small, measured_bytes
 from .joins import DEFAULT_HOT_ROWS, skew_join
 
 RANK = 10
@@ -63,7 +64,7 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, movie_factors: DataFr
     if measured_bytes(mf) <= DEFAULT_BROADCAST_BYTES:
         joined = with_users.join(F.broadcast(mf), "movieid")
     else:
-        joined = skew_join(with_users, mf, "movieid", hot_rows=hot_rows)
+        joined = skew_join(with_users, mf, "movieid", hot_rows=hot_rows, counted=pairs)
     return joined.select(*pairs.columns, dot("_u", "_m", rank).cast("float").alias("prediction"))
 
 
@@ -203,18 +204,22 @@ def attach_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     if measured_bytes(cat) <= DEFAULT_BROADCAST_BYTES:
         joined = recs.join(F.broadcast(cat), "movieid")
     else:
-        joined = skew_join(recs, cat, "movieid")
+        # The recommendations are computed once, then counted and joined as written.
+        shared_dir(recs.sparkSession)
+        joined = skew_join(recs.checkpoint(), cat, "movieid")
     return joined.select("userid", "movieid", "rating", "title", "genres")
 
 
 def already_rated(ranked: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per user: how many of their recommendations they have already rated.
 
-    Rated pairs are reduced to distinct (userid, movieid) before the join, so
-    copies of one rating cost one row per map task.  Columns: userid,
+    Only ratings of recommended movies take part, reduced to distinct (userid,
+    movieid) before the join, so copies of one rating cost one row per map task.  Columns: userid,
     recommended, already_rated.
     """
-    pairs = ratings.select("userid", "movieid").distinct().withColumn("_rated", F.lit(1))
+    recommended = broadcast_if_small(ranked.select("movieid").distinct())
+    pairs = (ratings.select("userid", "movieid").join(recommended, "movieid", "left_semi")
+             .distinct().withColumn("_rated", F.lit(1)))
     joined = ranked.select("userid", "movieid").join(pairs, ["userid", "movieid"], "left")
     return joined.groupBy("userid").agg(
         F.count(F.lit(1)).cast("int").alias("recommended"),

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import shared_dir
+from .broadcast import broadcast_if_small
+
 # A key with at least this many rows on the big side is spread over salts.
 DEFAULT_HOT_ROWS = 1_000_000
 
@@ -30,14 +33,17 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> Data
 
 
 def skew_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
-              hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+              hot_rows: int = DEFAULT_HOT_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """`big` joined to `other` on `key` ('inner' or 'left'), robust to hot keys.
 
-    The result has the rows and columns of ``big.join(other, key, how)``.
+    The result has the rows and columns of ``big.join(other, key, how)``.  Hot
+    keys are counted once, in `counted` if it is given: a cheaper table with at
+    least the keys' rows, such as `big` before earlier joins.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports 'inner' and 'left' joins")
-    hot = F.broadcast(hot_keys(big, key, hot_rows))
+    shared_dir(big.sparkSession)  # checkpoints go there
+    hot = broadcast_if_small(hot_keys(big if counted is None else counted, key, hot_rows).checkpoint())
     salted = (big.join(hot, key, "left")
               .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                           .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_salts")))

@@ -68,12 +68,19 @@ def run_top_k_lists(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return factors.top_k_lists(run_top_k_per_user(spark, data_dir, k))
 
 
+def run_flatten_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's recommendation lists as flat rows: movieid, rating, userid."""
+    return factors.flatten_recommendations(run_top_k_lists(spark, data_dir))
+
+
 def run_top_k_titled(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Stored-model recommendations with catalogue titles and genres."""
     recs = run_top_k_per_user(spark, data_dir, k)
     return factors.attach_titles(recs, read_stored(spark, data_dir, "movies"))
 
 
+FLATTENED_LISTS_SQL = f"SELECT movieid, rating, userid FROM ({TOP_K_PER_USER_SQL})"
+
 TOP_K_TITLED_SQL = f"""
 SELECT t.userid, t.movieid, t.rating, m.title, m.genres
 FROM ({TOP_K_PER_USER_SQL}) t JOIN movies m ON t.movieid = m.movieid

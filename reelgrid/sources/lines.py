@@ -22,14 +22,21 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (MAX_EPOCH_SECONDS, decode_line, epoch_seconds, file_format,
                                  is_decimal, is_valid_id, split_genres, strip_one_cr)
+from ..operators.broadcast import broadcast_if_small
+from ..workspace import shared_dir
 
 # One CSV field: either free of commas and quotes, or quoted with inner quotes doubled.
-_CSV_FIELD = r'([^",]*|"(?:[^"]|"")*")'
+# Possessive repeats take a field of any length without recursion.
+_CSV_FIELD = r'([^",]*+|"[^"]*+(?:""[^"]*+)*+")'
 _CSV_MOVIE_LINE = rf"(?s)^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}\z"
 # id '::' title '::' genres, where the title runs to the last '::'.
 _DAT_MOVIE_LINE = r"(?s)^(.*?)::(.*)::(.*)\z"
 
 
+# File streams skip files much older than the newest one seen; late files count here, so no age is too old.
+ANY_AGE = "36500d"
+
+
 def text_lines(reader) -> DataFrame:
     """Raw lines of a text source with the file and block they came from.
 
@@ -63,6 +70,8 @@ def number_lines(located: DataFrame, binary: bool = False) -> DataFrame:
                               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("_path", "_block", "_first",
                            F.coalesce(before, F.lit(0)).alias("_offset"))
+    shared_dir(located.sparkSession)  # checkpoints go there
+    blocks = broadcast_if_small(blocks.checkpoint())  # one row a block, so the text need not be shuffled
     out = (text.join(blocks, ["_path", "_block"])
            .select("file_name",
                    (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
@@ -88,7 +97,7 @@ def stream_line_files(spark: SparkSession, path: str, max_files: int = 1000) ->
     Each file is read whole within one micro-batch, so a batch can number its
     lines with :func:`number_lines`.  `max_files` caps the files per batch.
     """
-    reader = text_lines(spark.readStream).option("maxFilesPerTrigger", max_files)
+    reader = text_lines(spark.readStream).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE)
     return _located(reader.text(path))
 
 

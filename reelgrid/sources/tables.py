@@ -8,6 +8,7 @@ as the union of its parts.
 
 from __future__ import annotations
 
+import secrets
 import time
 import uuid
 from collections.abc import Iterable
@@ -30,6 +31,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder, in whatever file system it names."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def read_table(spark: SparkSession, path: str | Iterable[str], fmt: str = "parquet",
                schema=None, **options) -> DataFrame:
     """Read a table in any Spark format; several paths read as one table.
@@ -166,11 +174,13 @@ def with_new_ids(df: DataFrame, prefix: int | None = None) -> DataFrame:
 
     Ids are 24 hex digits: 8 for the load's epoch second (strictly increasing
     within a process, so later loads sort after earlier ones) and 16 for a
-    row number that is unique within this DataFrame.  The row number is stable
-    when a task is retried, because the same input split gives the same rows
-    in the same order.
+    row number that is unique within this DataFrame.  The row numbers start at
+    a random point, so loads that two processes start in the same second do not
+    meet.  They are stable when a task is retried, because the same input split
+    gives the same rows in the same order.
     """
     prefix = id_prefix() if prefix is None else prefix
-    row = F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0")
+    start = secrets.randbits(62)
+    row = F.lpad(F.lower(F.hex(F.monotonically_increasing_id() + F.lit(start))), 16, "0")
     _id = F.concat(F.lit(f"{prefix:08x}"), row)
     return df.select(_id.alias("_id"), *df.columns)

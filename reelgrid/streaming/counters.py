@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..plans.loading import movie_total_delta, user_count_delta
 from ..schemas import MOVIES, RATING_LINES, RATINGS
 from ..sources import lines as L
-from ..sources.tables import read_stored
+from ..sources.tables import is_folder, read_stored, table_path
 from ..workspace import run_dir
 from . import snapshots
 
@@ -36,7 +36,7 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     table).
     """
     reader = spark.readStream.schema(schema).option(
-        "maxFilesPerTrigger", max_files or DEFAULT_FILES_PER_BATCH)
+        "maxFilesPerTrigger", max_files or DEFAULT_FILES_PER_BATCH).option("maxFileAge", L.ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
@@ -44,14 +44,13 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
                       max_files: int | None = None) -> DataFrame:
-    """Table `name` of a data folder as a stream."""
+    """Table `name` of a data folder as a stream, be it one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return read_stream(spark, path, schema, max_files)
     return read_stream(spark, data_dir, schema, max_files, f"{name}.parquet")
 
 
-def _columns(schema) -> list[str]:
-    return [f.name for f in schema.fields]
-
-
 def stream_user_counts(stream: DataFrame, out_dir: str, base: DataFrame | None = None) -> DataFrame:
     """Keep per-user rating counts of a ratings stream in ``out_dir/users``."""
     spark = stream.sparkSession
