@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text handled at once, in bytes; a longer single document is handled whole.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -53,7 +53,7 @@ class Hasher:
     """Hashes of byte ranges of one buffer, each in constant time."""
 
     def __init__(self, data: np.ndarray, lower: bool = False):
-        size = 1 << max(CHUNK_BYTES.bit_length(), int(len(data)).bit_length())
+        size = CHUNK_BYTES + 1 if len(data) <= CHUNK_BYTES else 1 << len(data).bit_length()
         powers, self._inverse = _powers(size)
         self._prefix = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((_CODE_LOWER if lower else _CODE)[data] * powers[:len(data)],
@@ -79,6 +79,7 @@ def text_runs(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         high = min(rows, max(low + 1, int(np.searchsorted(at, at[low] + limit, "right")) - 1))
         yield low, high, raw[at[low]:at[high]], at[low:high + 1] - at[low]
         low = high
+    pa.default_memory_pool().release_unused()  # several workers share an executor's memory
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

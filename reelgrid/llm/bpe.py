@@ -72,7 +72,7 @@ class Encoder:
             self._find.add_word(word, (i, len(word)))
         self._find.make_automaton()
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._shorter: dict[int, tuple[int, int] | None] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -95,15 +95,16 @@ class Encoder:
         They join if some part at the end of `left` and some part at the start of `right`
         merge while both still stand; of equal merges the one further left comes first.
         """
-        known = self._fits.get((left, right))
+        key = left << 32 | right
+        known = self._fits.get(key)
         if known is None:
             rank = self._v.rank
             known = not any(rank.get((a, b), NEVER) < until_a and rank.get((a, b), NEVER) <= until_b
                             for a, until_a in self._edge(left, 1) for b, until_b in self._edge(right, 0)
                             if (a, b) in rank)
-            if len(self._fits) > 2_000_000:
+            if len(self._fits) > 200_000:
                 self._fits.clear()
-            self._fits[left, right] = known
+            self._fits[key] = known
         return known
 
     def _prefix(self, token: int) -> tuple[int, int] | None:
@@ -210,6 +211,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFra
                     yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                      names=[*batch.schema.names, "text"])
                     texts, held, low = [], 0, row + 1
+            pa.default_memory_pool().release_unused()
 
     return ready.mapInArrow(run, _field_types(ready, [], "text string"))
 

@@ -19,7 +19,7 @@ from .batches import text_runs
 
 DIMENSIONS = 2048
 # Documents used for fitting, shared evenly by the languages.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 UNKNOWN = "und"
 
 # ASCII letters in lower case, all other ASCII as a blank; bytes of longer characters stay.

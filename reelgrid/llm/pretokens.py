@@ -19,8 +19,8 @@ import regex
 from .batches import Hasher
 
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
-# Distinct pieces remembered by a worker before it starts afresh.
-CACHE_PIECES = 1_000_000
+# Distinct pieces remembered by a worker before it starts afresh, about 150 bytes each.
+CACHE_PIECES = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -86,8 +86,9 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray, special: bytes = b"") ->
 class PieceCache:
     """Token ids of text, from an encoder of single pieces that runs once per distinct piece."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], special: bytes = b""):
-        self._encode, self._special = encode, special
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], special: bytes = b"",
+                 capacity: int = CACHE_PIECES):
+        self._encode, self._special, self._capacity = encode, special, capacity
         self._clear()
 
     def _clear(self) -> None:
@@ -115,7 +116,7 @@ class PieceCache:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
         codes, distinct = pd.factorize(Hasher(data).ranges(starts, ends))
-        if len(self._index) > CACHE_PIECES:
+        if len(self._index) > self._capacity:
             self._clear()
         keys = distinct.tolist()
         known = self._index

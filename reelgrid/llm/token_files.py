@@ -49,7 +49,7 @@ def _library_encoder(vocabulary: str) -> PieceCache:
         return [[special[p]] if p in special else [t.id for t in model.tokenize(p.decode("latin-1").translate(symbols))]
                 for p in pieces]
 
-    return PieceCache(encode, next(iter(special), b""))
+    return PieceCache(encode, next(iter(special), b""), capacity=1_000_000)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> tuple[DataFrame, int]:
