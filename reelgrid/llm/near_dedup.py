@@ -10,9 +10,10 @@ probability of about one in a million.
 
 Equal sets are folded into one before anything is paired, and a band's members
 are compared with one of them first, then with the one they most resemble.  Only
-members that this leaves apart are compared with all others.  In large bands the
-registers are compared inside tasks, in blocks of bounded size, and only likely
-pairs leave them; so groups of copies do not multiply into rows.
+members that this leaves apart are compared with all others.  In large bands this
+happens inside tasks, in blocks of bounded size: registers first, then each
+document's smallest shingle hashes, which are its full set unless it is long.  So
+only pairs that hold leave a task, and groups of similar texts do not multiply into rows.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
 # Bands with more members are compared inside tasks, in blocks of CELL_ROWS.
 SMALL_BAND, CELL_ROWS = 8, 512
+# Shingle hashes that a block holds of each document; longer sets are compared by their smallest ones.
+SAMPLE = 512
 
 
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,6 +154,21 @@ def shingle_arrays(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         run, "doc_id long, shingles array<long>")
 
 
+def shingle_samples(docs: DataFrame) -> DataFrame:
+    """doc_id and `sample`, the upper halves of the document's SAMPLE smallest shingle hashes, ascending."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in text_runs(batch.column(1)):
+                found, owner = _shingle_sets(data, offsets)
+                parts = np.split((found >> np.uint64(32)).astype(np.uint32), np.searchsorted(owner, np.arange(1, high - low)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(low, high - low), pa.array([np.sort(p)[:SAMPLE].tobytes() for p in parts], pa.binary())],
+                    names=["doc_id", "sample"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, sample binary")
+
+
 def _possible(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Estimated similarity of pairs of registers (last axis), and whether 0.75 is possible.
 
@@ -188,35 +206,69 @@ def _matrix(registers: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(registers.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
+def _sampled(samples: list[bytes], sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity of pairs of documents by their samples, and whether 0.75 is possible.
+
+    Up to the smaller end of two samples both sets are known in full.  For sets that fit their sample
+    this is the similarity itself, but for one shingle's leeway as the hashes are short.
+    """
+    none = np.uint32(0xFFFFFFFF)
+    width = max(map(len, samples)) // 4
+    table = np.full((len(samples), width), none)
+    for row, sample in enumerate(samples):
+        table[row, :len(sample) // 4] = np.frombuffer(sample, np.uint32)
+    known = np.where(sizes > SAMPLE, table[:, -1], none - np.uint32(1))
+    value, possible = np.zeros(len(a)), np.zeros(len(a), dtype=bool)
+    for low in range(0, len(a), 2048):
+        x, y = a[low:low + 2048], b[low:low + 2048]
+        both = np.sort(np.concatenate([table[x], table[y]], axis=1), axis=1)
+        inside = both <= np.minimum(known[x], known[y])[:, None]
+        shared = ((both[:, 1:] == both[:, :-1]) & inside[:, 1:]).sum(axis=1)
+        union = np.maximum(inside.sum(axis=1) - shared, 1)
+        error = np.where(np.maximum(sizes[x], sizes[y]) > SAMPLE, np.sqrt(0.75 * 0.25 / union), 0)
+        value[low:low + 2048] = shared / union
+        possible[low:low + 2048] = shared / union >= 0.75 - 4 * error - 1 / union
+    return value, possible
+
+
 def _cell_pairs(cell: pa.RecordBatch, best: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Likely pairs of different groups in one cell of a band; with `best`, each document's likeliest only."""
+    """Likely pairs of different groups in one cell of a band; with `best`, each document's likeliest only.
+
+    A pair counts in the first band that it shares.
+    """
     doc, root, size, own, number = (cell.column(c).to_numpy() for c in ("doc_id", "root", "n_shingles", "own", "number"))
     registers = _matrix(cell.column("registers"))
+    bands, _ = _bands(registers)
     left = np.flatnonzero(own == own.min())
     right = np.flatnonzero(own == own.max())
     found = []
     for low in range(0, len(left), 32):
         x = left[low:low + 32]
-        value, possible = _possible(registers[x][:, None, :], registers[right][None], size[x][:, None])
-        possible &= (root[x][:, None] != root[right]) & (4 * np.minimum(size[x][:, None], size[right]) >= 3 * np.maximum(size[x][:, None], size[right]))
-        row, column = np.nonzero(possible)
-        found.append((x[row], right[column], value[row, column]))
-    a, b, value = map(np.concatenate, zip(*found))
-    if best:
-        ends, other, value = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([value, value])
-        order = np.lexsort((doc[other], -value, ends))
-        first = order[np.diff(ends[order], prepend=-1) != 0]
-        a, b = ends[first], other[first]
-    else:  # a pair counts in the first band that it shares
-        registers = _filled_up(registers)
-        same = (registers[a][:, :BANDS * BAND] == registers[b][:, :BANDS * BAND]).reshape(-1, BANDS, BAND).all(axis=2)
-        keep = (same.argmax(axis=1) == number[a]) & (doc[a] != doc[b])
-        a, b = a[keep], b[keep]
+        apart = (root[x][:, None] != root[right]) & (4 * np.minimum(size[x][:, None], size[right]) >= 3 * np.maximum(size[x][:, None], size[right]))
+        if own.min() == own.max():
+            apart &= x[:, None] < right
+        row, column = np.nonzero(apart)
+        a, b = x[row], right[column]
+        first = (bands[a] == bands[b]).argmax(axis=1) == number[a]
+        a, b = a[first], b[first]
+        _, possible = _possible(registers[a], registers[b], size[a])
+        found.append((a[possible], b[possible]))
+    a, b = map(np.concatenate, zip(*found))
+    if len(a):
+        value, possible = _sampled(cell.column("sample").to_pylist(), size, a, b)
+        a, b, value = a[possible], b[possible], value[possible]
+        if best:
+            ends, other, value = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([value, value])
+            order = np.lexsort((doc[other], -value, ends))
+            first = order[np.diff(ends[order], prepend=-1) != 0]
+            a, b = ends[first], other[first]
     return np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])
 
 
 def _pairs_within(members: DataFrame, best: bool) -> DataFrame:
-    """Likely pairs (a, b) among the members (band, number, n, doc_id, root, n_shingles, registers) of large bands.
+    """Likely pairs (a, b) among the members of large bands.
+
+    Members have the columns band, number, n (members of the band), doc_id, root, n_shingles, registers and sample.
 
     Members are dealt into blocks, and each pair of blocks is a cell of at most about 2 * CELL_ROWS rows.
     """
@@ -224,7 +276,7 @@ def _pairs_within(members: DataFrame, best: bool) -> DataFrame:
     cells = (members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "own", "number", "doc_id", "root", "n_shingles", "registers"))
+                     "own", "number", "doc_id", "root", "n_shingles", "registers", "sample"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -292,8 +344,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                   .select("band", "number", "n", "doc_id", F.coalesce("root", "doc_id").alias("root")))
         split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
         apart = stored(placed.join(split, "band"), "apart")
-        large = apart.where(F.col("n") > SMALL_BAND).join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
-        pairs = _pairs_within(large, best)
+        large = apart.where(F.col("n") > SMALL_BAND)
+        samples = shingle_samples(docs.join(broadcast_if_small(large.select("doc_id").distinct()), "doc_id", "left_semi"))
+        pairs = _pairs_within(large.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id").join(samples, "doc_id"), best)
         if best:
             small = apart.where(F.col("n") <= SMALL_BAND).select("band", "doc_id", "root")
             other = small.toDF("band", "b", "other")
