@@ -27,6 +27,8 @@ from .pretokens import PieceCache
 
 VOCABULARY = "byte_bpe_50k.json"
 NEVER = 1 << 62
+# Ids decoded at once, so that a very long text needs little more memory than itself.
+DECODED_IDS = 65_536
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -143,10 +145,16 @@ class Encoder:
                 option = self._prefix(last[0])
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(text: str) -> Vocabulary:
+    """One copy per worker process, for encoding and decoding."""
+    return Vocabulary(text)
+
+
 @lru_cache(maxsize=2)
 def _encoder(text: str) -> PieceCache:
     """One cache per worker process and vocabulary."""
-    vocabulary = Vocabulary(text)
+    vocabulary = _vocabulary(text)
     encoder = Encoder(vocabulary)
     return PieceCache(lambda pieces: [encoder.encode(p) for p in pieces], next(iter(vocabulary.special), b""))
 
@@ -154,7 +162,7 @@ def _encoder(text: str) -> PieceCache:
 @lru_cache(maxsize=2)
 def _offset_table(text: str) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' bytes in one buffer, and where each id's bytes start."""
-    token = Vocabulary(text).token
+    token = _vocabulary(text).token
     ordered = [token.get(i, b"") for i in range(max(token) + 1)]
     return (np.frombuffer(b"".join(ordered), dtype=np.uint8),
             np.concatenate([[0], np.cumsum([len(t) for t in ordered])]))
@@ -165,26 +173,60 @@ def _field_types(df: DataFrame, drop: list[str], add: str) -> str:
     return ", ".join([*kept, add])
 
 
+def _with_last(df: DataFrame, last: str, *replaced: str) -> DataFrame:
+    """The columns of `df` but for the replaced ones, with `last` at the end."""
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in (last, *replaced)], F.col(f"`{last}`"))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    """Batches whose last column, the text, is replaced by `ids`."""
+    cache = _encoder(vocabulary)
+    for batch in batches:
+        others = batch.select(range(batch.num_columns - 1))
+        for low, high, data, offsets in text_runs(batch.column(batch.num_columns - 1)):
+            ids, at = cache.encode(data, offsets)
+            raw = pa.py_buffer(ids.astype("<u4"))
+            column = pa.Array.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(at * 4), raw])
+            yield pa.RecordBatch.from_arrays([*others.slice(low, high - low).columns, column.cast(pa.binary())],
+                                             names=[*others.schema.names, "ids"])
+
+
+def _text_of(ids: np.ndarray, buffer: np.ndarray, table: np.ndarray) -> str:
+    parts = []
+    for low in range(0, len(ids), DECODED_IDS):
+        part = ids[low:low + DECODED_IDS].astype(np.int64)
+        size = table[part + 1] - table[part]
+        end = size.cumsum()
+        parts.append(buffer[np.repeat(table[part] - (end - size), size) + np.arange(end[-1])].tobytes())
+    return b"".join(parts).decode("utf-8", "replace")
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    """Batches with a new last column `text`, decoded from the ids in the one before it."""
+    buffer, table = _offset_table(vocabulary)
+    for batch in batches:
+        column = batch.column(batch.num_columns - 1)
+        texts, held, low = [], 0, 0
+        for row, value in enumerate(column):
+            ids = np.frombuffer(value.as_buffer(), dtype="<u4") if value.is_valid else np.zeros(0, np.uint32)
+            texts.append(_text_of(ids, buffer, table))
+            held += len(texts[-1])
+            if held > 8_000_000 or row + 1 == len(column):
+                part = batch.slice(low, row + 1 - low)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 names=[*batch.schema.names, "text"])
+                texts, held, low = [], 0, row + 1
+        pa.default_memory_pool().release_unused()
+
+
 def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """Replace the text by `ids`, its token ids as little-endian unsigned 32-bit integers.
 
     Null and empty texts give empty ids.  `vocabulary` is the content of a vocabulary file.
     Other columns pass through; a column that is already named `ids` is replaced.
     """
-    ready = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("ids", text_col)], F.col(text_col))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _encoder(vocabulary)
-        for batch in batches:
-            others = batch.select(range(batch.num_columns - 1))
-            for low, high, data, offsets in text_runs(batch.column(batch.num_columns - 1)):
-                ids, at = cache.encode(data, offsets)
-                raw = pa.py_buffer(ids.astype("<u4"))
-                column = pa.Array.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(at * 4), raw])
-                yield pa.RecordBatch.from_arrays([*others.slice(low, high - low).columns, column.cast(pa.binary())],
-                                                 names=[*others.schema.names, "ids"])
-
-    return ready.mapInArrow(run, _field_types(ready, [text_col], "ids binary"))
+    ready = _with_last(docs, text_col, "ids")
+    return ready.mapInArrow(lambda batches: _encoded(batches, vocabulary), _field_types(ready, [text_col], "ids binary"))
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFrame:
@@ -192,28 +234,19 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFra
 
     Bytes that are not valid UTF-8 decode to replacement characters.
     """
-    ready = encoded.select(*[F.col(f"`{c}`") for c in encoded.columns if c not in ("text", ids_col)], F.col(ids_col))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffer, table = _offset_table(vocabulary)
-        for batch in batches:
-            column = batch.column(batch.num_columns - 1)
-            texts, held, low = [], 0, 0
-            for row, value in enumerate(column):
-                ids = np.frombuffer(value.as_buffer(), dtype="<u4") if value.is_valid else np.zeros(0, np.uint32)
-                size = table[ids.astype(np.int64) + 1] - table[ids]
-                end = size.cumsum()
-                spots = np.repeat(table[ids] - (end - size), size) + np.arange(end[-1] if len(end) else 0)
-                texts.append(buffer[spots].tobytes().decode("utf-8", "replace"))
-                held += len(texts[-1])
-                if held > 8_000_000 or row + 1 == len(column):
-                    part = batch.slice(low, row + 1 - low)
-                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
-                                                     names=[*batch.schema.names, "text"])
-                    texts, held, low = [], 0, row + 1
-            pa.default_memory_pool().release_unused()
-
-    return ready.mapInArrow(run, _field_types(ready, [], "text string"))
+    ready = _with_last(encoded, ids_col, "text")
+    return ready.mapInArrow(lambda batches: _decoded(batches, vocabulary), _field_types(ready, [], "text string"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """Replace the text by `ids` and by `text`, what the ids decode to.
+
+    Gives what `decode` makes of the result of `encode`, but in one pass: each text is decoded by the
+    worker that encoded it, a small run of documents at a time.
+    """
+    ready = _with_last(docs, text_col, "ids", "text")
+    return ready.mapInArrow(lambda batches: _decoded(_encoded(batches, vocabulary), vocabulary),
+                            _field_types(ready, [text_col], "ids binary, text string"))
 
 
 def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +254,7 @@ def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     with open(vocabulary_path(), encoding="utf-8") as file:
         vocabulary = file.read()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    decoded = decode(encode(docs, vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, vocabulary)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2(F.col("ids"), 256).alias("ids_sha256"),
                           F.sha2(F.col("text"), 256).alias("decoded_sha256"))
