@@ -47,7 +47,7 @@ def encode_and_check(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Token ids of each document, with the text they decode to."""
     with open(bpe.vocabulary_path(), encoding="utf-8") as file:
         vocabulary = file.read()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode_and_decode(docs, vocabulary)
 
 
 STAGES = [
