@@ -14,14 +14,16 @@ and the ``rejected`` lines.  No job removes or overwrites files.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators import stats
+from ..schemas import TABLE_SCHEMAS
 from ..sources import lines as L
-from ..sources.tables import count_rows, read_latest, read_stored, with_new_ids, write_version
+from ..sources.tables import (count_rows, has_loads, read_stored, record_load, table_parts,
+                              with_new_ids)
 from ..workspace import id_prefix, run_dir
 
 # ------------------------------------------------------------------ parsing
@@ -322,90 +324,84 @@ def run_append_parsed_movies(spark: SparkSession, data_dir: str,
 # ------------------------------------------------------------------ full load
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
+def _written_once(classified: DataFrame, text: str, path: str) -> DataFrame:
+    """Classified lines without headers and blanks, written with good and bad lines apart.
+
+    Each raw line is so read and parsed once.  `text` names the line's text, kept for bad lines only.
+    """
+    bad = F.col("reason").isNotNull()
+    rows = (classified.where(~F.col("skipped")).withColumn("text", F.when(bad, F.col(text)))
+            .withColumn("bad", bad))
+    rows.write.partitionBy("bad").parquet(path)
+    return classified.sparkSession.read.schema(rows.schema).parquet(path)
+
 
+def load_dataset(movie_lines: DataFrame, rating_lines: DataFrame, out_dir: str,
+                 data_dir: str | None = None, fmt: str | None = None) -> DataFrame:
+    """Load catalogue and rating lines of one format (or both) into the tables of `out_dir`.
 
-def load_dataset(movie_lines: DataFrame, rating_lines: DataFrame, movies: DataFrame,
-                 ratings: DataFrame, users: DataFrame, movie_stats: DataFrame,
-                 out_dir: str, fmt: str | None = None) -> DataFrame:
-    """Load catalogue and rating lines of one format (or both) into the tables.
+    The first load starts from the stored tables of `data_dir` (none: from empty tables), later
+    ones from what `out_dir` holds.  New ``movies`` and ``ratings`` documents and ``rejected``
+    lines (kind, file_name, line_no, text, reason) are added; ``users``, ``movie_stats`` and
+    ``genres`` are written anew.  A load takes effect when all its tables are written: one that
+    stops half way leaves no trace in them and can be run again.  Run one load at a time for each
+    folder.  `read_stored(spark, out_dir, name)` and all jobs on a data folder read the result.
 
-    Writes below `out_dir`: appended ``movies`` and ``ratings`` parts, merged
-    ``users`` and ``movie_stats`` (new tables: `out_dir` must not hold them
-    yet), a new version of ``genres`` and the ``rejected`` lines (kind,
-    file_name, line_no, text, reason).  Counters are computed
-    from the rating rows just written, a column read that cuts the lineage
-    back to the raw lines.  Returns one report row per written table:
-    table_name, rows_before, rows_after, rows_added.
+    Returns one report row per table: table_name, rows_before, rows_after, rows_added.
     """
-    spark = movies.sparkSession
-    for name in ("users", "movie_stats"):
-        if _exists(spark, f"{out_dir}/{name}"):
-            raise FileExistsError(f"{out_dir}/{name} already exists; load into a new folder")
+    spark = movie_lines.sparkSession
+    again = has_loads(spark, out_dir)
+    source = out_dir if again else data_dir
+    stored = {name: spark.createDataFrame([], TABLE_SCHEMAS[name]) if source is None else read_stored(spark, source, name)
+              for name in ("movies", "ratings", "users", "movie_stats")}
+    part = f"{out_dir}/load-{uuid.uuid4().hex}"
     movie_rows = L.classify_movie_lines(movie_lines)
     rating_rows = L.classify_rating_lines(rating_lines)
     if fmt is not None:
         movie_rows = movie_rows.where(F.col("fmt") == fmt)
         rating_rows = rating_rows.where(F.col("fmt") == fmt)
-    # Each raw line is read and classified once; the valid rows and the
-    # rejected ones are both written from the persisted classification.
-    movie_rows = movie_rows.where(~F.col("skipped")).persist(StorageLevel.MEMORY_AND_DISK)
-    rating_rows = rating_rows.where(~F.col("skipped")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = F.col("reason").isNull()
-        movie_documents(movie_rows.where(good), id_prefix()).write.mode("append").parquet(
-            f"{out_dir}/movies")
-        rating_documents(rating_rows.where(good), id_prefix()).write.mode("append").parquet(
-            f"{out_dir}/ratings")
-        rejected = (movie_rows.where(~good)
-                    .select(F.lit("movies").alias("kind"), "file_name", "line_no", "text", "reason")
-                    .unionByName(rating_rows.where(~good)
-                                 .select(F.lit("ratings").alias("kind"), "file_name", "line_no",
-                                         F.col("line").alias("text"), "reason")))
-        rejected.write.mode("append").parquet(f"{out_dir}/rejected")
-    finally:
-        movie_rows.unpersist()
-        rating_rows.unpersist()
-
-    added_ratings = spark.read.parquet(f"{out_dir}/ratings")
-    added_movies = spark.read.parquet(f"{out_dir}/movies")
-    merge_user_counters(users, added_ratings).write.parquet(f"{out_dir}/users")
-    merge_movie_totals(movie_stats, added_ratings).write.parquet(f"{out_dir}/movie_stats")
-    all_movies = movies.select(*added_movies.columns).unionByName(added_movies)
-    write_version(stats.genre_dimension(all_movies), f"{out_dir}/genres")
-
-    counts = count_rows(movies=movies, ratings=ratings, users=users, movie_stats=movie_stats,
-                        added_movies=added_movies, added_ratings=added_ratings,
-                        new_users=spark.read.parquet(f"{out_dir}/users"),
-                        new_stats=spark.read.parquet(f"{out_dir}/movie_stats"),
-                        genres=read_latest(spark, f"{out_dir}/genres"))
-    before = {name: counts[name] for name in ("movies", "ratings", "users", "movie_stats")}
-    before["genres"] = 0
-    after = {"movies": counts["movies"] + counts["added_movies"],
-             "ratings": counts["ratings"] + counts["added_ratings"],
-             "users": counts["new_users"], "movie_stats": counts["new_stats"],
-             "genres": counts["genres"]}
-    rows = [(name, before[name], after[name], after[name] - before[name])
-            for name in ("movies", "ratings", "users", "movie_stats", "genres")]
+    movie_rows = _written_once(movie_rows, "text", f"{part}/movie_rows")
+    rating_rows = _written_once(rating_rows, "line", f"{part}/rating_rows")
+    movie_documents(movie_rows.where("not bad"), id_prefix()).write.parquet(f"{part}/movies")
+    rating_documents(rating_rows.where("not bad"), id_prefix()).write.parquet(f"{part}/ratings")
+    bad = [rows.where("bad").select(F.lit(kind).alias("kind"), "file_name", "line_no", "text", "reason")
+           for kind, rows in (("movies", movie_rows), ("ratings", rating_rows))]
+    bad[0].unionByName(bad[1]).write.parquet(f"{part}/rejected")
+
+    added = {name: spark.read.parquet(f"{part}/{name}") for name in ("movies", "ratings")}
+    merge_user_counters(stored["users"], added["ratings"]).write.parquet(f"{part}/users")
+    merge_movie_totals(stored["movie_stats"], added["ratings"]).write.parquet(f"{part}/movie_stats")
+    stats.genre_dimension(stored["movies"].unionByName(added["movies"])).write.parquet(f"{part}/genres")
+
+    before = count_rows(**stored) | {"genres": 0}
+    new = count_rows(**{name: spark.read.parquet(f"{part}/{name}") for name in before})
+    earlier = [] if again or source is None else [
+        (name, path, True) for name in ("movies", "ratings") for path in table_parts(spark, source, name)]
+    record_load(spark, out_dir, [
+        *earlier, *((name, f"{part}/{name}", not again) for name in ("movies", "ratings", "rejected")),
+        *((name, f"{part}/{name}", True) for name in ("users", "movie_stats", "genres"))])
+    after = {name: new[name] + (before[name] if name in added else 0) for name in before}
     return spark.createDataFrame(
-        rows, "table_name string, rows_before bigint, rows_after bigint, rows_added bigint")
+        [(name, before[name], after[name], after[name] - before[name]) for name in before],
+        "table_name string, rows_before bigint, rows_after bigint, rows_added bigint")
+
+
+def load_files(spark: SparkSession, movie_files: str, rating_files: str, out_dir: str,
+               data_dir: str | None = None) -> DataFrame:
+    """Load catalogue files and rating files (csv or dat by suffix; paths may be folders or globs).
+
+    Tables, effect and report as in :func:`load_dataset`.
+    """
+    return load_dataset(L.read_line_files(spark, movie_files, binary=True),
+                        L.read_line_files(spark, rating_files), out_dir, data_dir)
 
 
 def run_load_dataset(spark: SparkSession, data_dir: str, fmt: str | None,
                      out_dir: str | None = None) -> DataFrame:
-    """Load a data folder's line tables of format `fmt` into its stored tables."""
+    """Load a data folder's line tables of format `fmt` on top of its stored tables."""
     out_dir = out_dir or run_dir(spark, f"load_{fmt or 'all'}_dataset")
     return load_dataset(read_stored(spark, data_dir, "movie_lines"),
-                        read_stored(spark, data_dir, "rating_lines"),
-                        read_stored(spark, data_dir, "movies"),
-                        read_stored(spark, data_dir, "ratings"),
-                        read_stored(spark, data_dir, "users"),
-                        read_stored(spark, data_dir, "movie_stats"), out_dir, fmt)
+                        read_stored(spark, data_dir, "rating_lines"), out_dir, data_dir, fmt)
 
 
 def run_load_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

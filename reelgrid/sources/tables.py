@@ -15,7 +15,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.columns import to_int_id
 from ..schemas import TABLE_SCHEMAS
@@ -31,6 +30,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at `path`, in whatever file system it names."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()).exists(target)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a folder, in whatever file system it names."""
     sc = spark.sparkContext
@@ -54,13 +60,46 @@ def read_table(spark: SparkSession, path: str | Iterable[str], fmt: str = "parqu
     return reader.load(paths[0] if len(paths) == 1 else paths)
 
 
+_PARTS = "load bigint, name string, path string, whole boolean"
+
+
+def has_loads(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a load has completed in this data folder."""
+    log = f"{data_dir.rstrip('/')}/_parts"
+    return path_exists(spark, log) and not spark.read.schema(_PARTS).parquet(log).isEmpty()
+
+
+def table_parts(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where the rows of table `name` of a data folder are: one path, or one more for each load."""
+    found = []
+    if has_loads(spark, data_dir):
+        log = spark.read.schema(_PARTS).parquet(f"{data_dir.rstrip('/')}/_parts").where(F.col("name") == name)
+        last = log.where("whole").agg(F.max("load").alias("load"))
+        found = [r["path"] for r in log.join(F.broadcast(last.withColumnRenamed("load", "last")), F.col("load") >= F.col("last"))
+                 .orderBy("load", "path").select("path").collect()]
+    return found or [table_path(data_dir, name)]
+
+
+def record_load(spark: SparkSession, data_dir: str, parts: Iterable[tuple[str, str, bool]]) -> None:
+    """Make the tables that a load wrote part of a data folder, all at once.
+
+    `parts` are (table name, path, whole): a whole table takes the place of what earlier loads
+    recorded under its name, other parts are added to it.  All go into one file, so readers see the
+    whole load or nothing of it.
+    """
+    load = time.time_ns() // 1000
+    (spark.createDataFrame([(load, *part) for part in parts], _PARTS)
+     .coalesce(1).write.mode("append").parquet(f"{data_dir.rstrip('/')}/_parts"))
+
+
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table of a data folder, columns in their documented order."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """A stored table of a data folder with all that loads added, columns in their documented order."""
+    first, *others = table_parts(spark, data_dir, name)
+    df = spark.read.parquet(first)
     schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        df = df.select(*[F.col(f.name) for f in schema.fields])
-    return df
+    columns = df.columns if schema is None else schema.names
+    df = df.select(*columns)
+    return df.unionByName(spark.read.parquet(*others).select(*columns)) if others else df
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append",
@@ -102,10 +141,9 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None) ->
 def latest_version(spark: SparkSession, table_dir: str,
                    before: int | None = None) -> tuple[int, str] | None:
     """(version, folder) of the newest recorded version, optionally older than `before`."""
-    try:
-        log = spark.read.parquet(_versions(table_dir))
-    except AnalysisException:
+    if not path_exists(spark, _versions(table_dir)):
         return None
+    log = spark.read.schema("version bigint, path string").parquet(_versions(table_dir))
     if before is not None:
         log = log.where(F.col("version") < before)
     row = log.agg(F.max(F.struct("version", "path")).alias("v")).first()["v"]
@@ -119,10 +157,9 @@ def read_all_versions(spark: SparkSession, table_dir: str, schema: str) -> DataF
     Used for tables that grow by recorded parts, such as a stream's batches;
     `schema` is the table's DDL schema, for when no part exists yet.
     """
-    try:
-        log = spark.read.parquet(_versions(table_dir))
-    except AnalysisException:
+    if not path_exists(spark, _versions(table_dir)):
         return spark.createDataFrame([], schema)
+    log = spark.read.schema("version bigint, path string").parquet(_versions(table_dir))
     paths = [r["p"] for r in log.groupBy("version").agg(F.max("path").alias("p")).collect()]
     if not paths:
         return spark.createDataFrame([], schema)
