@@ -237,3 +237,13 @@ def test_line_numbers_across_many_file_blocks(spark, scratch):
     got = {(r.file_name, r.line_no): r.line for r in rows}
     assert len(got) == len(rows) == 4700
     assert all(line.startswith(f"{no}::{name}::") for (name, no), line in got.items())
+
+
+def test_quoted_titles_of_any_length(spark):
+    title = "x" * 100_000
+    rows = [("movies.csv", 1, b"movieId,title,genres"),
+            ("movies.csv", 2, f'1,"{title}",Drama'.encode()),
+            ("movies.csv", 3, f'2,"{title},Drama'.encode())]
+    lines = movie_lines(spark, rows)
+    assert [(r.movieid, r.title) for r in L.parse_movie_lines(lines, "csv").collect()] == [(1, title)]
+    assert [(r.line_no, r.reason) for r in L.bad_movie_lines(lines, "csv").collect()] == [(3, "malformed")]
