@@ -3,7 +3,7 @@
 Overlapping windows of a document's word shingles retrieve templates through MinHash, and the exact
 share of a template's shingles in the window confirms them.  Window lengths double, and windows of 2n
 shingles start every n, so each template lies whole in a window less than four times its length.  With
-32 hashes that each retrieve on their own, a template of which MATCH is present is missed with a
+40 hashes that each retrieve on their own, a template of which MATCH is present is missed with a
 probability under one in a thousand.
 
 Only windows that hold one of the templates' telling words are hashed.  Those words are picked so that
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 3
-HASHES = 32
+HASHES = 40
 # Share of a template's shingles that must be present.
 MATCH = 0.8
 
@@ -84,14 +84,13 @@ def _text_words(text: str = "text") -> Column:
     return F.regexp_extract_all(F.lower(F.col(text)), F.lit("([a-z0-9]+)"), F.lit(1))
 
 
-def _scramble(mask: int) -> Callable[[Column], Column]:
-    return lambda value: value.bitwiseXOR(F.lit(mask))
+def _scramble(salt: int) -> Callable[[Column], Column]:
+    return lambda value: F.xxhash64(value, F.lit(salt))
 
 
 def _least(window: str) -> Column:
     """The MinHash values of a window: its smallest shingle after each of HASHES fixed scramblings."""
-    masks = [int.from_bytes(bytes((37 * (i + 1) * (k + 3) + 11 * i * i) % 256 for k in range(8)), "big", signed=True) for i in range(HASHES)]
-    return F.array(*[F.array_min(F.transform(window, _scramble(m))) for m in masks])
+    return F.array(*[F.array_min(F.transform(window, _scramble(k))) for k in range(HASHES)])
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
@@ -102,10 +101,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     """
     templates = templates or TEMPLATES
     spark = docs.sparkSession
-    known = (spark.createDataFrame(list(templates.items()), "license string, text string")
-             .select("license", F.array_distinct(_shingles(_text_words())).alias("template"))
-             .withColumn("length", F.greatest(F.lit(4), F.pow(2, F.ceil(F.log2(F.size("template")))).cast("int"))))
-    lengths = sorted({max(4, 1 << (max(1, len(_words(t)) - SHINGLE_WORDS + 1) - 1).bit_length()) for t in templates.values()})
+    # A template's place in a text is as long as all its shingles, repeated ones included.
+    rows = [(name, text, max(4, 1 << (max(1, len(_words(text)) - SHINGLE_WORDS + 1) - 1).bit_length())) for name, text in templates.items()]
+    known = (spark.createDataFrame(rows, "license string, text string, length int")
+             .select("license", F.array_distinct(_shingles(_text_words())).alias("template"), "length"))
+    lengths = sorted({length for _, _, length in rows})
     telling = telling_words(templates)
 
     texts = docs.where(F.col("text").rlike("(?i)(?<![a-z0-9])(?:" + "|".join(telling) + ")(?![a-z0-9])"))
