@@ -70,8 +70,8 @@ def mixing_plan(rows: DataFrame) -> DataFrame:
         over = (histogram.withColumn("total", total).where("total > rest").groupBy("source")
                 .agg(F.min(F.struct("bucket", "size", "total", "rest", "single")).alias("at")))
         left = F.col("at.rest") - F.col("at.total") + F.col("at.size")
-        # A bucket with one draw is taken if that comes closer to the budget.
-        ends = F.col("at.single") | F.lit(shift == 0)
+        # A bucket with one draw is taken if that comes closer to the budget; none is if the buckets before it use the budget up.
+        ends = F.col("at.single") | F.lit(shift == 0) | (left == 0)
         found = over.select("source", left.alias("rest"), F.col("at.bucket").alias("prefix"), ends.alias("done"),
                             F.shiftleft(F.col("at.bucket") + F.when(ends & (2 * left >= F.col("at.size")), 1).otherwise(0), shift).alias("below"))
         cuts = stored(cuts.where("done").union(found), "thresholds")
