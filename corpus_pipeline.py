@@ -1,6 +1,6 @@
 """Turn raw documents into token ids for training, one written table a stage.
 
-Documents without a recognisable language go, then exact copies and near copies; what is left is
+Documents without text in any language go, then exact copies and near copies; what is left is
 mixed to the sources' target weights and encoded.  Every stage takes (spark, docs, folder), where
 `docs` has the columns of the documents table, and returns the documents it keeps.
 """
@@ -17,8 +17,13 @@ from reelgrid.workspace import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text is missing or has no letters; fill in missing languages."""
+    """Drop documents whose text is missing or has no letters; fill in missing languages.
+
+    If no document names a language to learn from, missing languages stay null.
+    """
     model = language_id.fit_language_model(docs)
+    if model is None:
+        return docs.where(language_id.has_letters())
     found = language_id.identify(docs, model, tuple(docs.columns))
     return (found.where(F.col("lang_pred") != language_id.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))

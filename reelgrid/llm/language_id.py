@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import text_runs
@@ -104,6 +104,11 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def fit_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """Fit on texts with a language, held-out documents excepted; about `rows` of them, by hash.
 
@@ -136,8 +141,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, columns: tuple[str, .
     Texts that are null or have no letter, and all texts if there is no model, are "und" with score 0.
     """
     passed = [c for c in columns if c not in ("lang_pred", "score", "ambiguous")]
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    ready = docs.select(*[F.col(f"`{c}`") for c in passed], F.col("text").alias("_text"), letters.alias("_letters"))
+    ready = docs.select(*[F.col(f"`{c}`") for c in passed], F.col("text").alias("_text"), has_letters().alias("_letters"))
     names = [*passed, "lang_pred", "score", "ambiguous"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
