@@ -169,9 +169,10 @@ def shingle_samples(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, sample binary")
 
 
-def _possible(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _possible(left: np.ndarray, right: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Estimated similarity of pairs of registers (last axis), and whether 0.75 is possible.
 
+    `total` is the sum of both sets' sizes, which at the threshold is 1.75 times their union.
     The estimate is the share of equal registers among those that either set fills, less the agreement
     that chance explains.  A pair is possible unless it lies four standard errors under the threshold;
     the error shrinks as the registers come to hold most of the union.
@@ -179,7 +180,7 @@ def _possible(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> tuple[n
     chance = 2.0 ** -MANTISSA_BITS
     used = REGISTERS - ((left == EMPTY) & (right == EMPTY)).sum(axis=-1)
     value = (((left == right) & (left != EMPTY)).sum(axis=-1) / used - chance) / (1 - chance)
-    union = np.maximum(sizes * 2 / 1.75, used)
+    union = np.maximum(total / 1.75, used)
     error = np.sqrt(0.75 * 0.25 / used * (1 - used / (union + 1)))
     return value, value >= 0.75 - 4 * error - 1 / used
 
@@ -196,10 +197,10 @@ def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 left, right = (_matrix(batch.column(c)) for c in ("r_a", "r_b"))
-                _, possible = _possible(left, right, batch.column("n_a").to_numpy())
+                _, possible = _possible(left, right, batch.column("n").to_numpy())
                 yield batch.select(["a", "b"]).filter(pa.array(possible))
 
-    return pairs.select("a", "b", "r_a", "r_b", "n_a").mapInArrow(run, "a long, b long")
+    return pairs.select("a", "b", "r_a", "r_b", (F.col("n_a") + F.col("n_b")).alias("n")).mapInArrow(run, "a long, b long")
 
 
 def _matrix(registers: pa.Array) -> np.ndarray:
@@ -251,7 +252,7 @@ def _cell_pairs(cell: pa.RecordBatch, best: bool) -> tuple[np.ndarray, np.ndarra
         a, b = x[row], right[column]
         first = (bands[a] == bands[b]).argmax(axis=1) == number[a]
         a, b = a[first], b[first]
-        _, possible = _possible(registers[a], registers[b], size[a])
+        _, possible = _possible(registers[a], registers[b], size[a] + size[b])
         found.append((a[possible], b[possible]))
     a, b = map(np.concatenate, zip(*found))
     if len(a):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
+
 from reelgrid.llm import exact_dedup, near_dedup, repeated_passages
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -63,6 +65,19 @@ def test_large_band_compares_inside_tasks(spark):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs).collect()} == root
 
 
+def test_filter_keeps_texts_within_longer_ones(spark):
+    # Made-up shingle hashes: sets of 75, each within one of 100, so that every pair is just similar enough.
+    n = 4000
+    hashes = np.random.default_rng(0).integers(0, 2**64, (n, 100), dtype=np.uint64)
+    sets = []
+    for first, size in ((0, 75), (n, 100)):
+        registers = near_dedup._registers(hashes[:, :size].ravel(), np.repeat(np.arange(n), size), n)
+        sets += [(first + i, size, bytearray(r.tobytes())) for i, r in enumerate(registers)]
+    sets = spark.createDataFrame(sets, "doc_id long, n_shingles long, registers binary")
+    pairs = spark.range(n).selectExpr("id as a", f"id + {n} as b")
+    assert near_dedup._likely(pairs, sets).count() == n
+
+
 def test_repeated_passages(documents):
     docs = documents.where("doc_id is not null and doc_id not in (9, 12)")
     rows = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
