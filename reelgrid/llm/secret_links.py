@@ -2,8 +2,8 @@
 
 Three kinds of secrets are strong enough to report alone: assignments to secret-like names, access
 key identifiers, and long hexadecimal strings.  User names, long mixed strings and addresses are weak:
-they are reported only where complementary parts lie within the same scope of the text, found by a
-range join over positions.
+they are reported only where complementary parts lie within the same scope of the text.  Running ends
+and starts over the sorted parts of a document tell this, so parts are never paired one by one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-# Farthest distance, in code points, between the starts of parts that belong together.
+# Farthest distance, in code points, from the end of a part to the start of another that belongs to it.
 SCOPE = 200
 
 # Kind, pattern, and what it is part of: an identifier, a secret or an endpoint.
@@ -58,9 +58,12 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     end = F.sum(F.col("gap") + F.col("size")).over(W.partitionBy("row", "kind").orderBy("i"))
     placed = (rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
               .select("doc_id", "row", "start", "end", F.when(F.col("counts"), F.col("kind")).alias("kind")))
-    scope = W.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
+    until = W.partitionBy("row").orderBy("start").rangeBetween(W.unboundedPreceding, W.currentRow)
+    onwards = W.partitionBy("row").orderBy(F.desc("start")).rangeBetween(W.unboundedPreceding, W.currentRow)
     role = {r: F.col("kind").isin([k for k, x in enumerate(KINDS) if x[2] == r]) for r in ("identifier", "secret", "endpoint")}
-    near = {r: F.count(F.when(role[r], 1)).over(scope) > 0 for r in ("identifier", "secret")}
+    # Of the parts that start earlier the last end is nearest, of those that start later the first start.
+    near = {r: F.coalesce(F.max(F.when(role[r], F.col("end"))).over(until) >= F.col("start") - SCOPE, F.lit(False))
+            | F.coalesce(F.min(F.when(role[r], F.col("start"))).over(onwards) <= F.col("end") + SCOPE, F.lit(False)) for r in ("identifier", "secret")}
     linked = placed.withColumn("near_identifier", near["identifier"]).withColumn("near_secret", near["secret"])
     reported = ((F.col("kind") < len(STRONG)) | role["identifier"] & F.col("near_secret") | role["secret"] & F.col("near_identifier")
                 | role["endpoint"] & F.col("near_identifier") & F.col("near_secret"))
