@@ -63,8 +63,9 @@ class Hasher:
         return mix((self._prefix[ends] - self._prefix[starts]) * self._inverse[starts])
 
 
-def text_runs(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of rows with about `limit` bytes: first row, end row, bytes, row offsets."""
+def text_runs(column: pa.Array, limit: int = CHUNK_BYTES,
+              most_rows: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of rows with about `limit` bytes, and at most `most_rows` rows: first row, end row, bytes, row offsets."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -76,7 +77,7 @@ def text_runs(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     low = 0
     while low < rows:
-        high = min(rows, max(low + 1, int(np.searchsorted(at, at[low] + limit, "right")) - 1))
+        high = min(rows, low + (most_rows or rows), max(low + 1, int(np.searchsorted(at, at[low] + limit, "right")) - 1))
         yield low, high, raw[at[low]:at[high]], at[low:high + 1] - at[low]
         low = high
     pa.default_memory_pool().release_unused()  # several workers share an executor's memory

@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -73,6 +72,7 @@ class Encoder:
         for word, i in vocabulary.ids.items():
             self._find.add_word(word, (i, len(word)))
         self._find.make_automaton()
+        self._longest = max(map(len, vocabulary.ids), default=0)
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self._fits: dict[int, bool] = {}
         self._shorter: dict[int, tuple[int, int] | None] = {}
@@ -121,14 +121,16 @@ class Encoder:
         if special is not None:
             return [special]
         text = piece.decode("latin-1")
+        size = len(text)
         whole = self._v.ids.get(text)
         if whole is not None:
             return [whole]
-        longest = self._find.iter_long
+        def longest(start: int) -> tuple[int, int]:
+            return next(self._find.iter_long(text[start:start + self._longest]))[1]
+
         out: list[tuple[int, int]] = []
         dead: set[int] = set()
-        at, size = 0, len(text)
-        option = next(longest(text))[1]
+        at, option = 0, longest(0)
         while True:
             while option and (at + option[1] in dead or out and not self.fits(out[-1][0], option[0])):
                 option = self._prefix(option[0])
@@ -137,7 +139,7 @@ class Encoder:
                 at += option[1]
                 if at == size:
                     return [token for token, _ in out]
-                option = next(longest(text, at))[1]
+                option = longest(at)
             else:
                 dead.add(at)
                 last = out.pop()
@@ -145,24 +147,15 @@ class Encoder:
                 option = self._prefix(last[0])
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(text: str) -> Vocabulary:
-    """One copy per worker process, for encoding and decoding."""
-    return Vocabulary(text)
-
-
-@lru_cache(maxsize=2)
-def _encoder(text: str) -> PieceCache:
-    """One cache per worker process and vocabulary."""
-    vocabulary = _vocabulary(text)
+def piece_cache(vocabulary: Vocabulary) -> PieceCache:
+    """An encoder of whole batches that remembers the pieces it has met."""
     encoder = Encoder(vocabulary)
     return PieceCache(lambda pieces: [encoder.encode(p) for p in pieces], next(iter(vocabulary.special), b""))
 
 
-@lru_cache(maxsize=2)
-def _offset_table(text: str) -> tuple[np.ndarray, np.ndarray]:
+def _offset_table(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' bytes in one buffer, and where each id's bytes start."""
-    token = _vocabulary(text).token
+    token = vocabulary.token
     ordered = [token.get(i, b"") for i in range(max(token) + 1)]
     return (np.frombuffer(b"".join(ordered), dtype=np.uint8),
             np.concatenate([[0], np.cumsum([len(t) for t in ordered])]))
@@ -178,9 +171,12 @@ def _with_last(df: DataFrame, last: str, *replaced: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in (last, *replaced)], F.col(f"`{last}`"))
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
-    """Batches whose last column, the text, is replaced by `ids`."""
-    cache = _encoder(vocabulary)
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Batches whose last column, the text, is replaced by `ids`.
+
+    The encoder lives as long as the task: worker processes outlive it, and their memory is needed elsewhere.
+    """
+    cache = piece_cache(vocabulary)
     for batch in batches:
         others = batch.select(range(batch.num_columns - 1))
         for low, high, data, offsets in text_runs(batch.column(batch.num_columns - 1)):
@@ -201,7 +197,7 @@ def _text_of(ids: np.ndarray, buffer: np.ndarray, table: np.ndarray) -> str:
     return b"".join(parts).decode("utf-8", "replace")
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Batches with a new last column `text`, decoded from the ids in the one before it."""
     buffer, table = _offset_table(vocabulary)
     for batch in batches:
@@ -226,7 +222,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFram
     Other columns pass through; a column that is already named `ids` is replaced.
     """
     ready = _with_last(docs, text_col, "ids")
-    return ready.mapInArrow(lambda batches: _encoded(batches, vocabulary), _field_types(ready, [text_col], "ids binary"))
+    return ready.mapInArrow(lambda batches: _encoded(batches, Vocabulary(vocabulary)), _field_types(ready, [text_col], "ids binary"))
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFrame:
@@ -235,7 +231,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFra
     Bytes that are not valid UTF-8 decode to replacement characters.
     """
     ready = _with_last(encoded, ids_col, "text")
-    return ready.mapInArrow(lambda batches: _decoded(batches, vocabulary), _field_types(ready, [], "text string"))
+    return ready.mapInArrow(lambda batches: _decoded(batches, Vocabulary(vocabulary)), _field_types(ready, [], "text string"))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
@@ -245,8 +241,12 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text")
     worker that encoded it, a small run of documents at a time.
     """
     ready = _with_last(docs, text_col, "ids", "text")
-    return ready.mapInArrow(lambda batches: _decoded(_encoded(batches, vocabulary), vocabulary),
-                            _field_types(ready, [text_col], "ids binary, text string"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = Vocabulary(vocabulary)
+        return _decoded(_encoded(batches, shared), shared)
+
+    return ready.mapInArrow(run, _field_types(ready, [text_col], "ids binary, text string"))
 
 
 def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,15 +73,20 @@ def copy_groups(docs: DataFrame, all_digests: bool = False) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents with one row of each group of equal texts, all columns unchanged."""
-    gone = copy_groups(docs).where("not kept").select(F.col("doc_id").alias("id_"), F.col("text_key").alias("key_"),
-                                                      (~F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("gone_"))
+    """The documents with one row of each group of equal texts, all columns unchanged.
+
+    Null texts count as empty.  Of equal texts the largest doc_id stays; of rows that repeat it, any one.
+    """
+    taken = max(map(len, docs.columns)) * "_"  # longer than any name of the documents' own columns
+    key, text_key, gone_key = f"id_{taken}", f"key_{taken}", f"gone_{taken}"
+    gone = copy_groups(docs).where("not kept").select(F.col("doc_id").alias(key), F.col("text_key").alias(text_key),
+                                                      (~F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias(gone_key))
     gone = stored(gone.distinct(), "copies")
-    marked = docs.join(broadcast_if_small(gone), docs["doc_id"].eqNullSafe(F.col("id_")) & (F.xxhash64(normalised()) == F.col("key_")), "left")
-    kept = marked.where("gone_ is null")
-    if not gone.where("not gone_").isEmpty():  # rows that repeat the kept one's doc_id
-        kept = kept.union(marked.where("not gone_").dropDuplicates(["id_", "key_"]))
-    return kept.drop("id_", "key_", "gone_")
+    marked = docs.join(broadcast_if_small(gone), docs["doc_id"].eqNullSafe(F.col(key)) & (F.xxhash64(normalised()) == F.col(text_key)), "left")
+    kept = marked.where(F.col(gone_key).isNull())
+    if not gone.where(~F.col(gone_key)).isEmpty():  # rows that repeat the kept one's doc_id
+        kept = kept.union(marked.where(~F.col(gone_key)).dropDuplicates([key, text_key]))
+    return kept.drop(key, text_key, gone_key)
 
 
 def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .batches import text_runs
 
 DIMENSIONS = 2048
 # Documents used for fitting, shared evenly by the languages.
 TRAINING_ROWS = 4_000
+# Texts whose profiles are held at once, 8 KB each.
+PROFILED_ROWS = 1_000
 UNKNOWN = "und"
 
 # ASCII letters in lower case, all other ASCII as a blank; bytes of longer characters stay.
@@ -124,7 +127,7 @@ def fit_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(2)):
+            for low, high, data, offsets in text_runs(batch.column(2), most_rows=PROFILED_ROWS):
                 part = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([p.tobytes() for p in _profiles(data, offsets)])],
                                                  names=["doc_id", "lang", "profile"])
@@ -135,20 +138,24 @@ def fit_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMo
     return LanguageModel(np.frombuffer(b"".join(table["profile"]), np.float32).reshape(-1, DIMENSIONS), table["lang"].to_numpy(str))
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The given columns of each document, and lang_pred, score and ambiguous for its `text`.
+def identify(docs: DataFrame, model: LanguageModel | None, columns: tuple[str, ...] = ("doc_id",),
+             text: str = "text") -> DataFrame:
+    """The given columns of each document, and lang_pred, score and ambiguous for its text.
 
     Texts that are null or have no letter, and all texts if there is no model, are "und" with score 0.
+    Given columns of these three names are left out; rename them first to keep them.
     """
     passed = [c for c in columns if c not in ("lang_pred", "score", "ambiguous")]
-    ready = docs.select(*[F.col(f"`{c}`") for c in passed], F.col("text").alias("_text"), has_letters().alias("_letters"))
+    sent = passed if text in passed else [*passed, text]  # a text is sent to the worker once
+    at = sent.index(text)
+    ready = docs.select(*[F.col(f"`{c}`") for c in sent], has_letters(f"`{text}`").alias("_letters"))
     names = [*passed, "lang_pred", "score", "ambiguous"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(len(passed))):
+            for low, high, data, offsets in text_runs(batch.column(at), most_rows=PROFILED_ROWS):
                 part = batch.slice(low, high - low)
-                known = part.column(len(passed) + 1).to_numpy(zero_copy_only=False)
+                known = part.column(len(sent)).to_numpy(zero_copy_only=False)
                 lang, score, close = np.full(high - low, UNKNOWN, dtype=object), np.zeros(high - low), np.ones(high - low, bool)
                 if model:
                     best, belief, near = model.predict(_profiles(data, offsets))
@@ -156,8 +163,9 @@ def identify(docs: DataFrame, model: LanguageModel | None, columns: tuple[str, .
                     score[known], close[known] = belief[known], near[known]
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(passed)], *map(pa.array, (lang, score, close))], names=names)
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in ready.schema if f.name in passed]
-    return ready.mapInArrow(run, ", ".join([*kept, "lang_pred string, score double, ambiguous boolean"]))
+    found = T.StructType([*ready.schema.fields[:len(passed)], T.StructField("lang_pred", T.StringType()),
+                          T.StructField("score", T.DoubleType()), T.StructField("ambiguous", T.BooleanType())])
+    return ready.mapInArrow(run, found)
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:

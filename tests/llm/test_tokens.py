@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import time
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -11,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelgrid.llm import bpe, token_files
+from reelgrid.llm.pretokens import PieceCache
 
 
 @pytest.fixture(scope="module")
@@ -19,21 +23,36 @@ def vocabulary() -> str:
         return file.read()
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.text(st.one_of(st.sampled_from("'strevmld  \n\taZé1!　"), st.characters(exclude_categories=["Cs"])), max_size=40))
-def test_encoder_equals_the_library(text):
+@lru_cache
+def encoders() -> tuple[PieceCache, Tokenizer]:
+    """This package's encoder and the library's."""
     with open(bpe.vocabulary_path(), encoding="utf-8") as file:
         content = file.read()
+    return bpe.piece_cache(bpe.Vocabulary(content)), Tokenizer.from_str(content)
+
+
+def encoded(text: str) -> list[int]:
     data = np.frombuffer(text.encode(), np.uint8)
-    ids, _ = bpe._encoder(content).encode(data, np.array([0, len(data)]))
-    assert ids.tolist() == Tokenizer.from_str(content).encode(text, add_special_tokens=False).ids
+    return encoders()[0].encode(data, np.array([0, len(data)]))[0].tolist()
 
 
-def test_special_token_in_text(vocabulary):
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.one_of(st.sampled_from("'strevmld  \n\taZé1!　"), st.characters(exclude_categories=["Cs"])), max_size=40))
+def test_encoder_equals_the_library(text):
+    assert encoded(text) == encoders()[1].encode(text, add_special_tokens=False).ids
+
+
+def test_special_token_in_text():
     text = "a<|endoftext|> b<|endoftext|"
-    data = np.frombuffer(text.encode(), np.uint8)
-    ids, _ = bpe._encoder(vocabulary).encode(data, np.array([0, len(data)]))
-    assert ids.tolist() == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    assert encoded(text) == encoders()[1].encode(text, add_special_tokens=False).ids
+
+
+def test_long_text_without_a_break():
+    for text in ("ab" * 20_000, "".join(random.Random(3).choices("aeinrst", k=50_000))):
+        assert encoded(text) == encoders()[1].encode(text, add_special_tokens=False).ids
+    started = time.perf_counter()
+    assert len(encoded("abcde" * 200_000)) > 1_000
+    assert time.perf_counter() - started < 30  # quadratic time would take minutes
 
 
 def test_round_trip_keeps_text_and_columns(documents, vocabulary):
