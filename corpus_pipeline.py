@@ -24,9 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language_id.fit_language_model(docs)
     if model is None:
         return docs.where(language_id.has_letters())
-    found = language_id.identify(docs, model, tuple(docs.columns))
+    places = {name: f"c{number}" for number, name in enumerate(docs.columns)}  # own names may clash with the verdict's
+    found = language_id.identify(docs.toDF(*places.values()), model, tuple(places.values()), places["text"])
+    lang = F.coalesce(places["lang"], "lang_pred")
     return (found.where(F.col("lang_pred") != language_id.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+            .select(*[(lang if name == "lang" else F.col(place)).alias(name) for name, place in places.items()]))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
