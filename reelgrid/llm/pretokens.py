@@ -84,11 +84,14 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray, special: bytes = b"") ->
 
 
 class PieceCache:
-    """Token ids of text, from an encoder of single pieces that runs once per distinct piece."""
+    """Token ids of text, from an encoder of single pieces that runs once per distinct piece.
+
+    `split(data, offsets, special)` gives the byte positions where pieces start, those of rows with text among them.
+    """
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], special: bytes = b"",
-                 capacity: int = CACHE_PIECES):
-        self._encode, self._special, self._capacity = encode, special, capacity
+                 capacity: int = CACHE_PIECES, split: Callable[..., np.ndarray] = piece_starts):
+        self._encode, self._special, self._capacity, self._split = encode, special, capacity, split
         self._clear()
 
     def _clear(self) -> None:
@@ -111,7 +114,7 @@ class PieceCache:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows one after another, and the offsets of the rows in them."""
-        starts = piece_starts(data, offsets, self._special)
+        starts = self._split(data, offsets, self._special)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
