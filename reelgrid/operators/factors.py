@@ -217,10 +217,12 @@ def already_rated(ranked: DataFrame, ratings: DataFrame) -> DataFrame:
     movieid) before the join, so copies of one rating cost one row per map task.  Columns: userid,
     recommended, already_rated.
     """
-    recommended = broadcast_if_small(ranked.select("movieid").distinct())
+    shared_dir(ranked.sparkSession)
+    ranked = ranked.select("userid", "movieid").checkpoint()  # read three times, ranked once
+    recommended = broadcast_if_small(ranked.select("movieid").distinct().checkpoint())
     pairs = (ratings.select("userid", "movieid").join(recommended, "movieid", "left_semi")
              .distinct().withColumn("_rated", F.lit(1)))
-    joined = ranked.select("userid", "movieid").join(pairs, ["userid", "movieid"], "left")
+    joined = ranked.join(pairs, ["userid", "movieid"], "left")
     return joined.groupBy("userid").agg(
         F.count(F.lit(1)).cast("int").alias("recommended"),
         F.count("_rated").cast("int").alias("already_rated"))

@@ -14,9 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import als, factors
+from ..operators.fold_in import fold_in_users, ratings_of_new_users
+from ..operators.similar import similar_movies
 from ..operators.split import split_sides, train_test_split
 from ..sources.tables import count_rows, read_stored
-from ..workspace import run_dir
+from ..workspace import run_dir, shared_dir
 
 
 def _stored_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -87,6 +89,36 @@ FROM ({TOP_K_PER_USER_SQL}) t JOIN movies m ON t.movieid = m.movieid
 """
 
 
+def run_recommend_new_users(spark: SparkSession, data_dir: str, k: int = 5, reg: float = 0.5) -> DataFrame:
+    """The k best movies of users whom the stored model does not know, from their own ratings.
+
+    `reg` is the regularization the model was trained with.  Columns as in :func:`run_top_k_per_user`.
+    """
+    uf, mf = _stored_model(spark, data_dir)
+    new = ratings_of_new_users(read_stored(spark, data_dir, "ratings"), uf)
+    shared_dir(spark)
+    return factors.top_k_per_user(fold_in_users(new, mf, reg).checkpoint(), mf, k)
+
+
+def run_similar_movies(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each movie of the stored model, the k most similar ones."""
+    return similar_movies(read_stored(spark, data_dir, "movie_factors"), k)
+
+
+# Result SQL: the cosine of every pair of movies, ranked.
+SIMILAR_MOVIES_SQL = """
+WITH v AS (SELECT id, list_transform(features, lambda x: CAST(x AS DOUBLE)) AS f FROM movie_factors),
+     s AS (SELECT id, f, list_sum(list_transform(range(1, 11), lambda i: f[i] * f[i])) AS q FROM v),
+     p AS (SELECT a.id AS movieid, b.id AS similar_movieid,
+                  CASE WHEN a.q * b.q = 0 THEN 0.0 ELSE greatest(-1.0, least(1.0,
+                    list_sum(list_transform(range(1, 11), lambda i: a.f[i] * b.f[i])) / sqrt(a.q * b.q))) END AS similarity
+           FROM s a JOIN s b ON a.id <> b.id)
+SELECT movieid, CAST(rk AS INTEGER) AS rank, similar_movieid, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY movieid ORDER BY similarity DESC, similar_movieid) AS rk FROM p)
+WHERE rk <= 5
+"""
+
+
 def run_recommended_already_rated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per stored-model user: recommendations they have already rated."""
     recs = run_top_k_per_user(spark, data_dir, k)
