@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import stats
 from ..schemas import TABLE_SCHEMAS
 from ..sources import lines as L
-from ..sources.tables import (count_rows, has_loads, read_stored, record_load, table_parts,
+from ..sources.tables import (count_rows, has_loads, is_recorded, read_stored, record_load, table_parts,
                               with_new_ids)
 from ..workspace import id_prefix, run_dir
 
@@ -292,15 +292,19 @@ def movie_documents(parsed: DataFrame, prefix: int | None = None) -> DataFrame:
     return with_new_ids(rows, prefix)
 
 
-def append_documents(stored: DataFrame, new_docs: DataFrame, path: str) -> DataFrame:
-    """Append new documents to the table part at `path`; return the whole table.
+def append_documents(new_docs: DataFrame, name: str, out_dir: str, data_dir: str) -> DataFrame:
+    """Append new documents to table `name` of `out_dir`; return the whole table as read from there.
 
-    The stored rows are not rewritten: the table after the append is the
-    stored rows plus the files of `path`.
+    The first append also makes the stored rows of `data_dir` part of the table.  They are not
+    rewritten: the table is recorded as their files and the new ones.
     """
-    new_docs.write.mode("append").parquet(path)
-    spark = stored.sparkSession
-    return stored.unionByName(spark.read.parquet(path).select(*stored.columns))
+    spark = new_docs.sparkSession
+    path = f"{out_dir}/append-{uuid.uuid4().hex}/{name}"
+    new_docs.write.parquet(path)
+    again = is_recorded(spark, out_dir, name)
+    earlier = [] if again else [(name, part, True) for part in table_parts(spark, data_dir, name)]
+    record_load(spark, out_dir, [*earlier, (name, path, not again)])
+    return read_stored(spark, out_dir, name)
 
 
 def run_append_parsed_ratings(spark: SparkSession, data_dir: str,
@@ -308,8 +312,7 @@ def run_append_parsed_ratings(spark: SparkSession, data_dir: str,
     """The ratings table after appending every valid rating line (both formats)."""
     out_dir = out_dir or run_dir(spark, "append_parsed_ratings")
     parsed = L.parse_rating_lines(read_stored(spark, data_dir, "rating_lines"))
-    return append_documents(read_stored(spark, data_dir, "ratings"),
-                            rating_documents(parsed), f"{out_dir}/ratings")
+    return append_documents(rating_documents(parsed), "ratings", out_dir, data_dir)
 
 
 def run_append_parsed_movies(spark: SparkSession, data_dir: str,
@@ -317,8 +320,7 @@ def run_append_parsed_movies(spark: SparkSession, data_dir: str,
     """The catalogue after appending every valid catalogue line (both formats)."""
     out_dir = out_dir or run_dir(spark, "append_parsed_movies")
     parsed = L.parse_movie_lines(read_stored(spark, data_dir, "movie_lines"))
-    return append_documents(read_stored(spark, data_dir, "movies"),
-                            movie_documents(parsed), f"{out_dir}/movies")
+    return append_documents(movie_documents(parsed), "movies", out_dir, data_dir)
 
 
 # ------------------------------------------------------------------ full load

@@ -78,7 +78,7 @@ def number_lines(located: DataFrame, binary: bool = False) -> DataFrame:
                    F.col("value")))
     if binary:
         return out.select("file_name", "line_no", F.col("value").cast("binary").alias("raw"))
-    return out.select("file_name", "line_no", F.col("value").alias("line"))
+    return out.select("file_name", "line_no", F.make_valid_utf8("value").alias("line"))
 
 
 def read_line_files(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:

@@ -60,20 +60,20 @@ def read_table(spark: SparkSession, path: str | Iterable[str], fmt: str = "parqu
     return reader.load(paths[0] if len(paths) == 1 else paths)
 
 
-_PARTS = "load bigint, name string, path string, whole boolean"
+PARTS = "load bigint, name string, path string, whole boolean"
 
 
 def has_loads(spark: SparkSession, data_dir: str) -> bool:
     """Whether a load has completed in this data folder."""
     log = f"{data_dir.rstrip('/')}/_parts"
-    return path_exists(spark, log) and not spark.read.schema(_PARTS).parquet(log).isEmpty()
+    return path_exists(spark, log) and not spark.read.schema(PARTS).parquet(log).isEmpty()
 
 
 def table_parts(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """Where the rows of table `name` of a data folder are: one path, or one more for each load."""
     found = []
     if has_loads(spark, data_dir):
-        log = spark.read.schema(_PARTS).parquet(f"{data_dir.rstrip('/')}/_parts").where(F.col("name") == name)
+        log = spark.read.schema(PARTS).parquet(f"{data_dir.rstrip('/')}/_parts").where(F.col("name") == name)
         last = log.where("whole").agg(F.max("load").alias("load"))
         found = [r["path"] for r in log.join(F.broadcast(last.withColumnRenamed("load", "last")), F.col("load") >= F.col("last"))
                  .orderBy("load", "path").select("path").collect()]
@@ -88,10 +88,15 @@ def record_load(spark: SparkSession, data_dir: str, parts: Iterable[tuple[str, s
     whole load or nothing of it.
     """
     load = time.time_ns() // 1000
-    (spark.createDataFrame([(load, *part) for part in parts], _PARTS)
+    (spark.createDataFrame([(load, *part) for part in parts], PARTS)
      .coalesce(1).write.mode("append").parquet(f"{data_dir.rstrip('/')}/_parts"))
 
 
+def is_recorded(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether loads have written table `name` of a data folder."""
+    return table_parts(spark, data_dir, name) != [table_path(data_dir, name)]
+
+
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table of a data folder with all that loads added, columns in their documented order."""
     first, *others = table_parts(spark, data_dir, name)
@@ -130,7 +135,7 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None) ->
     (default: the current time in microseconds).
     """
     version = time.time_ns() // 1000 if version is None else version
-    path = f"{table_dir}/v{version:020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir}/v{version:020d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
     spark = df.sparkSession
     (spark.createDataFrame([(version, path)], "version bigint, path string")
@@ -150,17 +155,23 @@ def latest_version(spark: SparkSession, table_dir: str,
     return None if row is None else (int(row["version"]), row["path"])
 
 
-def read_all_versions(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """Every recorded version of a table read as one table (one folder per
-    version number, the newest attempt when a version was written twice).
+def read_all_versions(spark: SparkSession, table_dir: str, schema, after: int | None = None,
+                      before: int | None = None) -> DataFrame:
+    """Every recorded version of a table read as one table, optionally only those
+    `after` one version and `before` another.
 
-    Used for tables that grow by recorded parts, such as a stream's batches;
-    `schema` is the table's DDL schema, for when no part exists yet.
+    Used for tables that grow by recorded parts, such as a stream's batches.  Of
+    a version that was written twice the first complete copy counts, so what has
+    been read once never changes.  `schema` is for when no part exists yet.
     """
     if not path_exists(spark, _versions(table_dir)):
         return spark.createDataFrame([], schema)
     log = spark.read.schema("version bigint, path string").parquet(_versions(table_dir))
-    paths = [r["p"] for r in log.groupBy("version").agg(F.max("path").alias("p")).collect()]
+    if after is not None:
+        log = log.where(F.col("version") > after)
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    paths = [r["p"] for r in log.groupBy("version").agg(F.min("path").alias("p")).collect()]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

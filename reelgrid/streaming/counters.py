@@ -9,13 +9,16 @@ input changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.stats import genre_counts
 from ..plans.loading import movie_total_delta, user_count_delta
 from ..schemas import MOVIES, RATING_LINES, RATINGS
 from ..sources import lines as L
-from ..sources.tables import is_folder, read_stored, table_path
+from ..sources.tables import PARTS, is_folder, is_recorded, read_stored, table_path
 from ..workspace import run_dir
 from . import snapshots
 
@@ -51,64 +54,70 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
     return read_stream(spark, data_dir, schema, max_files, f"{name}.parquet")
 
 
-def stream_user_counts(stream: DataFrame, out_dir: str, base: DataFrame | None = None) -> DataFrame:
-    """Keep per-user rating counts of a ratings stream in ``out_dir/users``."""
-    spark = stream.sparkSession
-    base = base if base is not None else spark.createDataFrame([], "userid bigint, ratings bigint")
-    table = f"{out_dir}/users"
-    sink = snapshots.merging_sink(table, base, "userid", ["ratings"],
-                                  lambda b: b.groupBy("userid").agg(F.count(F.lit(1)).alias("ratings")))
-    snapshots.run_to_end(stream, sink, f"{out_dir}/_checkpoint")
-    return snapshots.current(spark, table, base)
+def follow_table(spark: SparkSession, data_dir: str, name: str, schema,
+                 max_files: int | None = None) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Table `name` of a data folder as a stream, and the function that gives a batch's rows.
+
+    Where loads have written the table, the stream is their log: a batch names the parts that came with
+    the loads since the last one, so a load that stopped half way is never read.
+    """
+    if not is_recorded(spark, data_dir, name):
+        return read_table_stream(spark, data_dir, name, schema, max_files), lambda batch: batch
+    log = read_stream(spark, f"{data_dir.rstrip('/')}/_parts", PARTS, max_files).where(F.col("name") == name)
+
+    def rows(batch: DataFrame) -> DataFrame:
+        paths = [r["path"] for r in batch.select("path").collect()]
+        reader = batch.sparkSession.read.schema(schema)
+        return reader.parquet(*paths) if paths else batch.sparkSession.createDataFrame([], schema)
+
+    return log, rows
+
+
+def _same(batch: DataFrame) -> DataFrame:
+    return batch
+
+
+def _count(stream: DataFrame, table: str, out_dir: str, base: DataFrame,
+           delta: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stream into the counters ``<out_dir>/<table>`` and return them."""
+    snapshots.run_to_end(stream, snapshots.counting_sink(f"{out_dir}/{table}", base, delta), f"{out_dir}/_checkpoint")
+    return snapshots.current(stream.sparkSession, f"{out_dir}/{table}", base)
+
+
+def stream_user_counts(stream: DataFrame, out_dir: str, base: DataFrame | None = None,
+                       rows: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
+    """Keep per-user rating counts of a ratings stream in ``out_dir/users``.
+
+    `rows` gives the ratings of a batch, see :func:`follow_table`.
+    """
+    base = base if base is not None else stream.sparkSession.createDataFrame([], "userid bigint, ratings bigint")
+    return _count(stream, "users", out_dir, base, lambda b: user_count_delta(rows(b)))
 
 
-def stream_movie_totals(stream: DataFrame, out_dir: str, base: DataFrame | None = None) -> DataFrame:
+def stream_movie_totals(stream: DataFrame, out_dir: str, base: DataFrame | None = None,
+                        rows: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
     """Keep per-movie rating counts and star sums of a ratings stream."""
-    spark = stream.sparkSession
-    base = base if base is not None else spark.createDataFrame(
+    base = base if base is not None else stream.sparkSession.createDataFrame(
         [], "movieid bigint, ratings bigint, total_rating double")
-    table = f"{out_dir}/movie_stats"
-    sink = snapshots.merging_sink(
-        table, base, "movieid", ["ratings", "total_rating"],
-        lambda b: b.groupBy("movieid").agg(F.count(F.lit(1)).alias("ratings"),
-                                           F.sum("rating").alias("total_rating")))
-    snapshots.run_to_end(stream, sink, f"{out_dir}/_checkpoint")
-    return snapshots.current(spark, table, base)
+    return _count(stream, "movie_stats", out_dir, base, lambda b: movie_total_delta(rows(b)))
 
 
-def stream_genre_counts(stream: DataFrame, out_dir: str) -> DataFrame:
+def stream_genre_counts(stream: DataFrame, out_dir: str, rows: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
     """Keep per-genre counts of listed genres of a catalogue stream."""
-    spark = stream.sparkSession
-    base = spark.createDataFrame([], _GENRE_COUNTS)
-    table = f"{out_dir}/genres"
-    sink = snapshots.merging_sink(
-        table, base, "name", ["count"],
-        lambda b: (b.select(F.explode("genres").alias("name"))
-                   .groupBy("name").agg(F.count(F.lit(1)).alias("count"))))
-    snapshots.run_to_end(stream, sink, f"{out_dir}/_checkpoint")
-    return snapshots.current(spark, table, base)
+    return _count(stream, "genres", out_dir, stream.sparkSession.createDataFrame([], _GENRE_COUNTS),
+                  lambda b: genre_counts(rows(b)))
 
 
 def stream_merge_user_counters(lines: DataFrame, users: DataFrame, out_dir: str) -> DataFrame:
     """Add the valid lines of a rating-lines stream to stored user counters."""
-    spark = lines.sparkSession
-    base = users.select("userid", "ratings")
-    table = f"{out_dir}/users"
-    sink = snapshots.merging_sink(table, base, "userid", ["ratings"],
-                                  lambda b: user_count_delta(L.parse_rating_lines(b)))
-    snapshots.run_to_end(lines, sink, f"{out_dir}/_checkpoint")
-    return snapshots.current(spark, table, base)
+    return _count(lines, "users", out_dir, users.select("userid", "ratings"),
+                  lambda b: user_count_delta(L.parse_rating_lines(b)))
 
 
 def stream_merge_movie_totals(lines: DataFrame, movie_stats: DataFrame, out_dir: str) -> DataFrame:
     """Add the valid lines of a rating-lines stream to stored movie totals."""
-    spark = lines.sparkSession
-    base = movie_stats.select("movieid", "ratings", "total_rating")
-    table = f"{out_dir}/movie_stats"
-    sink = snapshots.merging_sink(table, base, "movieid", ["ratings", "total_rating"],
-                                  lambda b: movie_total_delta(L.parse_rating_lines(b)))
-    snapshots.run_to_end(lines, sink, f"{out_dir}/_checkpoint")
-    return snapshots.current(spark, table, base)
+    return _count(lines, "movie_stats", out_dir, movie_stats.select("movieid", "ratings", "total_rating"),
+                  lambda b: movie_total_delta(L.parse_rating_lines(b)))
 
 
 # ------------------------------------------------------------ jobs on a data folder
@@ -118,24 +127,24 @@ def run_stream_user_counts(spark: SparkSession, data_dir: str, out_dir: str | No
                            max_files: int | None = None) -> DataFrame:
     """Stream a data folder's ratings into per-user counts."""
     out_dir = out_dir or run_dir(spark, "stream_user_counts")
-    stream = read_table_stream(spark, data_dir, "ratings", RATINGS, max_files)
-    return stream_user_counts(stream, out_dir)
+    stream, rows = follow_table(spark, data_dir, "ratings", RATINGS, max_files)
+    return stream_user_counts(stream, out_dir, rows=rows)
 
 
 def run_stream_movie_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Stream a data folder's ratings into per-movie totals."""
     out_dir = out_dir or run_dir(spark, "stream_movie_totals")
-    stream = read_table_stream(spark, data_dir, "ratings", RATINGS, max_files)
-    return stream_movie_totals(stream, out_dir)
+    stream, rows = follow_table(spark, data_dir, "ratings", RATINGS, max_files)
+    return stream_movie_totals(stream, out_dir, rows=rows)
 
 
 def run_stream_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Stream a data folder's catalogue documents into genre counts."""
     out_dir = out_dir or run_dir(spark, "stream_genre_counts")
-    stream = read_table_stream(spark, data_dir, "movies", MOVIES, max_files)
-    return stream_genre_counts(stream, out_dir)
+    stream, rows = follow_table(spark, data_dir, "movies", MOVIES, max_files)
+    return stream_genre_counts(stream, out_dir, rows=rows)
 
 
 def run_stream_merge_user_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
