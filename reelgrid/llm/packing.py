@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..operators.broadcast import broadcast_if_small
-from .batches import text_runs, words
+from .batches import text_runs
+from .bpe import _byte_of_symbol
 from .packing_plan import plan_sequences
 from .pretokens import PieceCache
 from .storage import stored
@@ -27,23 +28,60 @@ from .storage import stored
 VOCABULARY = "word_bpe_49k.json"
 ROOM = 4096
 END_ID = 1
+# Distinct pieces that a task remembers, about 150 bytes each.
+CACHE_PIECES = 400_000
+
+BLANK, LETTER, DIGIT, SYMBOL, OTHER = range(5)
+_KINDS = np.full(256, OTHER, dtype=np.uint8)
+_KINDS[33:127] = [OTHER if c == "'" else LETTER if c.isalpha() else DIGIT if c.isdigit() else SYMBOL for c in map(chr, range(33, 127))]
+_KINDS[[9, 10, 11, 12, 13, 32]] = BLANK
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, number long"
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray, special: bytes = b"") -> np.ndarray:
-    """Where words start, and rows that start with white space."""
-    return np.union1d(words(data, offsets)[0], offsets[:-1][np.diff(offsets) > 0])
+def piece_starts(data: np.ndarray, offsets: np.ndarray, special: list[bytes]) -> np.ndarray:
+    """Byte positions from where text can be encoded on its own.
+
+    These are the starts of rows, words and white space and, within words, changes between ASCII letters, digits and symbols.
+    Apostrophes stay with their neighbours, as contractions are tokens; so do special tokens and all other characters.
+    """
+    kind = _KINDS[data]
+    before, after = kind[:-1], kind[1:]
+    start = np.zeros(len(data) + 1, dtype=bool)
+    start[1:-1] = (before != after) & ((before == BLANK) | (after == BLANK) | (before < OTHER) & (after < OTHER))
+    start[offsets] = True
+    raw = data.tobytes()
+    for token in special:
+        at = raw.find(token)
+        while at >= 0:
+            inside = start[at + 1:at + len(token)]
+            inside &= np.isin(np.arange(at + 1, at + len(token)), offsets)
+            at = raw.find(token, at + 1)
+    return np.flatnonzero(start[:-1])
+
+
+def piece_encoder(tokenizer: Tokenizer) -> PieceCache:
+    """Token ids of text by the tokenizers library, which meets each distinct piece once."""
+    special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+    model, symbols = tokenizer.model, {b: c for c, b in _byte_of_symbol().items()}
+
+    def encode(piece: bytes) -> list[int]:
+        text = piece.decode()
+        if text.isalpha() and max(text) < "\u0130":  # a single word, and its lower case is its normal form
+            return [t.id for t in model.tokenize(text.lower().encode().decode("latin-1").translate(symbols))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return PieceCache(lambda pieces: [encode(p) for p in pieces], capacity=CACHE_PIECES,
+                      split=lambda data, offsets, _: piece_starts(data, offsets, special))
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary: str, end_id: int = END_ID, room: int = ROOM) -> DataFrame:
     """Token ids of each document (doc_id, text) with `end_id` after them, cut after every `room` ids.
 
-    `vocabulary` is the content of a vocabulary file whose tokens hold no ASCII white space.  Null texts
+    `vocabulary` is the content of a vocabulary file that splits text as `piece_starts` says.  Null texts
     count as empty.  `number` counts the pieces of one length within a task, named by `part`.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        cache = PieceCache(lambda pieces: [tokenizer.encode(p.decode(), add_special_tokens=False).ids for p in pieces], split=_word_starts)
+        cache = piece_encoder(Tokenizer.from_str(vocabulary))
         part, met = TaskContext.get().partitionId(), np.zeros(room + 1, dtype=np.int64)
         for batch in batches:
             for low, high, data, offsets in text_runs(batch.column(1)):

@@ -82,14 +82,21 @@ def test_documents_come_back_from_their_sequences(documents):
     assert packing.pack(documents.limit(0), vocabulary).count() == 0
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.text(st.one_of(st.sampled_from("'stΣς \n\tA1!́ é<|>"), st.characters(exclude_categories=["Cs"])), max_size=30))
-def test_words_encode_as_the_whole_text_does(text):
+def in_parts(text: str) -> list[int]:
+    """Ids of a text whose pieces are encoded one by one."""
     data = np.frombuffer(text.encode(), np.uint8)
-    starts = packing._word_starts(data, np.array([0, len(data)])).tolist()
-    raw = text.encode()
-    parts = [library().encode(raw[a:b].decode(), add_special_tokens=False).ids for a, b in zip(starts, [*starts[1:], len(raw)])]
-    assert sum(parts, []) == library().encode(text, add_special_tokens=False).ids
+    return packing.piece_encoder(library()).encode(data, np.array([0, len(data)]))[0].tolist()
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.text(st.one_of(st.sampled_from("''stSrelΣς \n\tA12!.́é<|>\x1c\xa0"), st.characters(exclude_categories=["Cs"])), max_size=30))
+def test_pieces_encode_as_the_whole_text_does(text):
+    assert in_parts(text) == library().encode(text, add_special_tokens=False).ids
+
+
+def test_special_tokens_in_text():
+    for text in ("a<|endoftext|>b!<|startoftext|> <|endoftext| >", "<|endoftext|><|endoftext|>1", "<|ENDOFTEXT|>'S 'tis don't"):
+        assert in_parts(text) == library().encode(text, add_special_tokens=False).ids
 
 
 @lru_cache
