@@ -95,13 +95,17 @@ def _cell_top_k(k: int, rank: int):
         # so a cut lowered by twice that (plus headroom) keeps every true top-k
         # movie; the candidates are then rescored exactly below.
         approx = ufe.astype(np.float32) @ mf.astype(np.float32).T
+        if "rated" in users:
+            for row, rated in enumerate(users["rated"]):
+                if rated is not None:
+                    approx[row, np.isin(mid, rated)] = -np.inf
         if kk < len(mid):
             kth = -np.partition(-approx, kk - 1, axis=1)[:, kk - 1]
             margin = (8 * (rank + 2) * float(np.finfo(np.float32).eps)
                       * np.linalg.norm(ufe, axis=1) * np.linalg.norm(mf, axis=1).max())
-            rows, cols = np.nonzero(approx >= (kth - margin)[:, None])
+            rows, cols = np.nonzero((approx >= (kth - margin)[:, None]) & (approx > -np.inf))
         else:
-            rows, cols = np.nonzero(np.ones_like(approx, dtype=bool))
+            rows, cols = np.nonzero(approx > -np.inf)
         vals = np.zeros(len(rows), dtype=np.float64)
         for j in range(rank):
             vals += ufe[rows, j] * mf[cols, j]
@@ -132,11 +136,12 @@ def _blocks(count: int, size: int, min_blocks: int = 1) -> int:
 
 def top_k_scores(user_factors: DataFrame, movie_factors: DataFrame, k: int = 5,
                  rank: int = RANK, user_block: int = 2048, movie_block: int = 4096,
-                 min_cells: int | None = None) -> DataFrame:
+                 min_cells: int | None = None, rated: DataFrame | None = None) -> DataFrame:
     """Each user's k best movies: userid, rank (1..k), movieid, score (double).
 
-    Every movie is a candidate.  Ties in score go to the smaller movie id.
-    Users get min(k, movies) rows.  `min_cells` (default: twice the default
+    Every movie is a candidate, but for those that `rated` (userid, movieid)
+    says the user has rated.  Ties in score go to the smaller movie id.
+    Users get min(k, candidates) rows.  `min_cells` (default: twice the default
     parallelism) splits small inputs finely enough to keep every core busy.
     """
     spark = user_factors.sparkSession
@@ -145,8 +150,10 @@ def top_k_scores(user_factors: DataFrame, movie_factors: DataFrame, k: int = 5,
         min_cells = 2 * spark.sparkContext.defaultParallelism
     mb = _blocks(n_movies, movie_block)
     ub = _blocks(n_users, user_block, math.ceil(min_cells / mb))
-    users = (user_factors.select("id", "features")
-             .withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(ub)))
+    users = user_factors.select("id", "features")
+    if rated is not None:  # at most the catalogue for each user
+        users = users.join(rated.groupBy(F.col("userid").alias("id")).agg(F.collect_set("movieid").alias("rated")), "id", "left")
+    users = (users.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(ub)))
              .withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(mb - 1)))))
     movies = (movie_factors.select("id", "features")
               .withColumn("mb", F.pmod(F.xxhash64("id"), F.lit(mb)).cast("long"))

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import als, factors
+from ..operators.charts import explain_recommendations
 from ..operators.fold_in import fold_in_users, ratings_of_new_users
 from ..operators.similar import similar_movies
 from ..operators.split import split_sides, train_test_split
@@ -100,6 +101,14 @@ def run_recommend_new_users(spark: SparkSession, data_dir: str, k: int = 5, reg:
     return factors.top_k_per_user(fold_in_users(new, mf, reg).checkpoint(), mf, k)
 
 
+def run_explain_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The stored model's recommendations, each with the most similar movie that its user liked."""
+    shared_dir(spark)
+    _, mf = _stored_model(spark, data_dir)
+    return explain_recommendations(run_top_k_per_user(spark, data_dir, k).checkpoint(), read_stored(spark, data_dir, "ratings"), mf,
+                                   read_stored(spark, data_dir, "movies"))
+
+
 def run_similar_movies(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each movie of the stored model, the k most similar ones."""
     return similar_movies(read_stored(spark, data_dir, "movie_factors"), k)
@@ -119,6 +128,24 @@ WHERE rk <= 5
 """
 
 
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH v AS (SELECT id, list_transform(features, lambda x: CAST(x AS DOUBLE)) AS f FROM movie_factors),
+     s AS (SELECT id, f, list_sum(list_transform(range(1, 11), lambda i: f[i] * f[i])) AS q FROM v),
+     t AS ({TOP_K_PER_USER_SQL}),
+     l AS (SELECT DISTINCT userid, movieid FROM ratings WHERE rating >= 4),
+     p AS (SELECT t.userid, t.rank, b.id AS reason,
+                  CASE WHEN a.q * b.q = 0 THEN 0.0 ELSE greatest(-1.0, least(1.0,
+                    list_sum(list_transform(range(1, 11), lambda i: a.f[i] * b.f[i])) / sqrt(a.q * b.q))) END AS similarity
+           FROM t JOIN l ON t.userid = l.userid AND t.movieid <> l.movieid
+           JOIN s a ON a.id = t.movieid JOIN s b ON b.id = l.movieid),
+     r AS (SELECT *, row_number() OVER (PARTITION BY userid, rank ORDER BY similarity DESC, reason) AS n FROM p),
+     m AS (SELECT movieid, arg_max(title, _id) AS title FROM movies GROUP BY movieid)
+SELECT t.userid, t.rank, t.movieid, m.title, r.reason AS reason_movieid, o.title AS reason_title, r.similarity
+FROM t LEFT JOIN r ON r.userid = t.userid AND r.rank = t.rank AND r.n = 1
+LEFT JOIN m ON m.movieid = t.movieid LEFT JOIN m o ON o.movieid = r.reason
+"""
+
+
 def run_recommended_already_rated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per stored-model user: recommendations they have already rated."""
     recs = run_top_k_per_user(spark, data_dir, k)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import documents, stats
+from ..operators.charts import genre_charts
 from ..operators.split import train_test_split
 from ..sources.tables import (preview, read_latest, read_stored, typed_movies, typed_ratings,
                              write_version)
@@ -236,3 +237,18 @@ def run_train_test_split(spark: SparkSession, data_dir: str, train: float = 0.8,
                          seed: int = 42) -> DataFrame:
     """Every stored rating labelled 'train' or 'test', reproducibly."""
     return train_test_split(read_stored(spark, data_dir, "ratings"), train, seed)
+
+
+def run_genre_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best rated movies of each genre."""
+    return genre_charts(read_stored(spark, data_dir, "ratings"), read_stored(spark, data_dir, "movies"))
+
+
+GENRE_CHARTS_SQL = f"""
+WITH v AS (SELECT movieid, count(*) AS ratings, sum(rating) / count(*) AS mean FROM ({LATEST_RATING_PER_PAIR_SQL})
+           WHERE rating * 2 = floor(rating * 2) AND rating BETWEEN 0.5 AND 5 GROUP BY movieid HAVING count(*) >= 20),
+     g AS (SELECT movieid, title, unnest(list_distinct(genres)) AS genre FROM ({DEDUPE_MOVIE_DOCUMENTS_SQL}))
+SELECT genre, CAST(rk AS INTEGER) AS rank, movieid, title, ratings, mean FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY mean DESC, ratings DESC, movieid) AS rk FROM g JOIN v USING (movieid))
+WHERE rk <= 10
+"""
