@@ -28,6 +28,8 @@ from .joins import DEFAULT_HOT_ROWS, skew_join
 RANK = 10
 # k-means iterations when clustering movie factors for approximate search.
 KMEANS_ITERATIONS = 10
+# With at least this many pairs of users and movies, skipping movies that cannot win pays for an extra pass.
+PRUNED_PAIRS = 5_000_000_000
 _CANDIDATES = T.StructType([
     T.StructField("userid", T.LongType()),
     T.StructField("movieid", T.LongType()),
@@ -153,21 +155,62 @@ def top_k_scores(user_factors: DataFrame, movie_factors: DataFrame, k: int = 5,
     users = user_factors.select("id", "features")
     if rated is not None:  # at most the catalogue for each user
         users = users.join(rated.groupBy(F.col("userid").alias("id")).agg(F.collect_set("movieid").alias("rated")), "id", "left")
-    users = (users.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(ub)))
-             .withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(mb - 1)))))
-    movies = (movie_factors.select("id", "features")
-              .withColumn("mb", F.pmod(F.xxhash64("id"), F.lit(mb)).cast("long"))
-              .withColumn("ub", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ub - 1).cast("long")))))
-    users = users.withColumn("mb", F.col("mb").cast("long"))
-    cells = (users.groupBy("ub", "mb")
-             .cogroup(movies.groupBy("ub", "mb"))
-             .applyInPandas(_cell_top_k(k, rank), _CANDIDATES))
+    users = users.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(ub)))
+    if mb > 1 and n_users * n_movies >= PRUNED_PAIRS:
+        cells = _pruned_cells(users, movie_factors, k, rank, movie_block, n_movies, ub)
+    else:
+        movies = movie_factors.select("id", "features", F.pmod(F.xxhash64("id"), F.lit(mb)).alias("mb"))
+        cells = _cells(users.withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(mb - 1)))), movies, k, rank, ub)
     if mb == 1:
         return cells.select("userid", "rank", "movieid", "score")
+    return _best(cells, k).select("userid", F.col("rank").cast("int").alias("rank"), "movieid", "score")
+
+
+def _cells(users: DataFrame, movies: DataFrame, k: int, rank: int, ub: int) -> DataFrame:
+    """The k best movies of every user (id, features, ub, mb) within each block mb that the user is sent to."""
+    spread = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ub - 1).cast("long")))
+    movies = movies.withColumn("mb", F.col("mb").cast("long")).withColumn("ub", spread)
+    return (users.withColumn("mb", F.col("mb").cast("long")).groupBy("ub", "mb").cogroup(movies.groupBy("ub", "mb"))
+            .applyInPandas(_cell_top_k(k, rank), _CANDIDATES))
+
+
+def _best(cells: DataFrame, k: int) -> DataFrame:
+    """Each user's k best candidates over all blocks, ranked."""
     w = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("movieid").asc())
-    return (cells.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select("userid", F.col("rank").cast("int").alias("rank"), "movieid", "score"))
+    return cells.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def _pruned_cells(users: DataFrame, movie_factors: DataFrame, k: int, rank: int, movie_block: int, n_movies: int, ub: int) -> DataFrame:
+    """Candidates of every user, from the blocks of movies that can hold any.
+
+    Movies are dealt into blocks by the length of their vectors.  All users meet the longest ones first;
+    a score is at most the product of both lengths, so blocks whose longest vector stays below a user's
+    k-th best score so far are skipped for that user.  The result is exact.
+    """
+    shared_dir(users.sparkSession)
+    length = F.sqrt(dot("features", "features", rank))
+    measured = movie_factors.select("id", "features", length.alias("length"))
+    parts = -(-n_movies // movie_block)
+    cuts = sorted(set(measured.select(F.percentile_approx("length", [i / parts for i in range(1, parts)], 10_000)).first()[0]))
+    tiered = measured.withColumn("tier", F.size(F.filter(F.lit(cuts), lambda cut: cut >= F.col("length"))))
+    # Many vectors may be equally long; such a tier is split by hash.
+    blocks, first = [], {}
+    for row in tiered.groupBy("tier").agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest")).orderBy("tier").collect():
+        first[row["tier"]] = (len(blocks), -(-row["n"] // movie_block))
+        blocks += [row["longest"]] * first[row["tier"]][1]
+    places = users.sparkSession.createDataFrame([(t, *place) for t, place in first.items()], "tier int, start int, split int")
+    movies = tiered.join(F.broadcast(places), "tier").select("id", "features", (F.col("start") + F.pmod(F.xxhash64("id"), F.col("split"))).alias("mb"))
+    opening = first[min(first)][1]
+    seen = _cells(users.withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(opening - 1)))), movies.where(F.col("mb") < opening), k, rank, ub).checkpoint()
+    if opening == len(blocks):
+        return seen
+    least = _best(seen, k).where(F.col("rank") == k).select(F.col("userid").alias("id"), F.col("score").alias("least"))
+    own = F.sqrt(dot("features", "features", rank)) * (1 + 1e-9)
+    left = (users.join(least, "id", "left").withColumn("own", own)
+            .withColumn("reach", F.size(F.filter(F.lit(blocks[opening:]), lambda longest: F.col("least").isNull() | (longest * F.col("own") >= F.col("least")))))
+            .where("reach > 0").withColumn("mb", F.explode(F.sequence(F.lit(opening), opening + F.col("reach") - 1)))
+            .drop("least", "own", "reach"))
+    return seen.union(_cells(left, movies.where(F.col("mb") >= opening), k, rank, ub))
 
 
 def top_k_per_user(user_factors: DataFrame, movie_factors: DataFrame, k: int = 5,

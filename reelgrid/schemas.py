@@ -52,25 +52,6 @@ RATING_LINES = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
-# A parsed rating line, typed as training expects.
-PARSED_RATING = T.StructType([
-    T.StructField("file_name", T.StringType(), False),
-    T.StructField("line_no", T.LongType(), False),
-    T.StructField("userid", T.IntegerType(), False),
-    T.StructField("movieid", T.IntegerType(), False),
-    T.StructField("rating", T.DoubleType(), False),
-    T.StructField("ts", T.TimestampType(), False),
-])
-
-# A parsed catalogue line.
-PARSED_MOVIE = T.StructType([
-    T.StructField("file_name", T.StringType(), False),
-    T.StructField("line_no", T.LongType(), False),
-    T.StructField("movieid", T.IntegerType(), False),
-    T.StructField("title", T.StringType(), False),
-    T.StructField("genres", T.ArrayType(T.StringType()), False),
-])
-
 # Table names of a data folder, as `<folder>/<name>.parquet`.
 TABLE_SCHEMAS = {
     "movies": MOVIES,

@@ -134,3 +134,24 @@ def test_skew_join_property(spark):
             assert normalise(got.collect()) == normalise(want.collect())
 
     check()
+
+
+def test_pruned_search_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(factors, "PRUNED_PAIRS", 0)
+    random = np.random.default_rng(4)
+    vectors = np.float32(random.normal(size=(3000, 10)) * random.lognormal(0, 1, size=(3000, 1)))
+    vectors[500:900] = vectors[7]  # equal vectors tie, and fill a tier
+    users = np.float32(random.normal(size=(60, 10)))
+    users[0] = 0
+    frames = [spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(side)], "id long, features array<float>")
+              for side in (users, vectors)]
+    found = {}
+    for row in factors.top_k_scores(*frames, k=5, movie_block=100).collect():
+        found.setdefault(row["userid"], []).append((row["rank"], row["movieid"]))
+    scores = np.zeros((60, 3000))
+    for j in range(10):
+        scores += np.float64(users[:, j, None]) * np.float64(vectors[None, :, j])
+    for user, ranked in found.items():
+        best = np.lexsort((np.arange(3000), -scores[user]))[:5]
+        assert sorted(ranked) == [(k + 1, i) for k, i in enumerate(best)]
+    assert len(found) == 60
