@@ -69,6 +69,42 @@ liable for any damages arising from the use of this software. Permission is gran
 purpose, including commercial applications, and to alter it and redistribute it freely.""",
 }
 
+# Passages that only the full terms of a license hold, published texts word for word; GFDL stands for any version.
+TERMS = {
+    "Apache-2.0": """"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1
+through 9 of this document. "Licensor" shall mean the copyright owner or entity authorized by the copyright owner that is granting
+the License. "Legal Entity" shall mean the union of the acting entity and all other entities that control, are controlled by, or are
+under common control with that entity.""",
+    "Artistic": """The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright
+Holder maintains some semblance of artistic control over the development of the package""",
+    "GFDL": """The purpose of this License is to make a manual, textbook, or other functional and useful document "free" in the sense of
+freedom: to assure everyone the effective freedom to copy and redistribute it, with or without modifying it, either commercially or
+noncommercially.""",
+    "GFDL-1.3": """"Massive Multiauthor Collaboration Site" (or "MMC Site") means any World Wide Web server that publishes copyrightable
+works and also provides prominent facilities for anybody to edit those works.""",
+    "GPL-1.0": """The license agreements of most software companies try to keep users at the mercy of those companies. By contrast, our
+General Public License is intended to guarantee your freedom to share and change free software""",
+    "GPL-2.0": """The licenses for most software are designed to take away your freedom to share and change it. By contrast, the GNU
+General Public License is intended to guarantee your freedom to share and change free software--to make sure the software is free for
+all its users. This General Public License applies to most of the Free Software Foundation's software""",
+    "GPL-3.0": """The licenses for most software and other practical works are designed to take away your freedom to share and change the
+works. By contrast, the GNU General Public License is intended to guarantee your freedom to share and change all versions of a
+program--to make sure it remains free software for all its users.""",
+    "LGPL-2.0": """This license, the Library General Public License, applies to some specially designated Free Software Foundation
+software, and to any other libraries whose authors decide to use it. You can use it for your libraries, too.""",
+    "LGPL-2.1": """This license, the Lesser General Public License, applies to some specially designated software packages--typically
+libraries--of the Free Software Foundation and other authors who decide to use it.""",
+    "LGPL-3.0": """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU
+General Public License, supplemented by the additional permissions listed below.""",
+    "MPL-1.1": """"Commercial Use" means distribution or otherwise making the Covered Code available to a third party. 1.1. "Contributor"
+means each entity that creates or contributes to the creation of Modifications.""",
+    "MPL-2.0": """means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software. 1.2.
+"Contributor Version" means the combination of the Contributions of others (if any) used by a Contributor and that particular
+Contributor's Contribution.""",
+    "CC0-1.0": """The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined
+below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original work of authorship""",
+}
+
 # Runs of SHINGLE_WORDS words, one of each group of which tells a header from its relatives.
 _VERSION_2 = ("either version 2", "version 2 of", "foundation version 2", "license version 2")
 _VERSION_3 = ("either version 3", "version 3 of", "foundation version 3", "license version 3")
@@ -80,6 +116,9 @@ DECISIVE = {
     "AGPL-3.0": [("gnu affero general",), _VERSION_3],
 }
 
+# The same for full terms: the preamble of older LGPL versions is nearly that of the GPL.
+DECISIVE_TERMS = {"GPL-2.0": [("applies to most",)]}
+
 # What licenses are called in notices, by SPDX identifier; GPL, LGPL and BSD stand for any version.
 NAMES = {
     "MIT": ["MIT", "MIT License", "Expat License"],
@@ -178,11 +217,12 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     """Licenses in the documents (doc_id, text): doc_id, license, share (of the template's shingles), n_windows.
 
     One row for each document and license found; documents without one, null and empty texts give none.
-    Rows that share a doc_id are reported together.  Without `templates`, TEMPLATES and notices() are sought.
+    Rows that share a doc_id are reported together.  Without `templates`, TEMPLATES, TERMS and notices() are sought.
     """
     spark = docs.sparkSession
     sought = [(name, text, DECISIVE.get(name, []) if templates is None else []) for name, text in (templates or TEMPLATES).items()]
     if templates is None:
+        sought += [(name, text, DECISIVE_TERMS.get(name, [])) for name, text in TERMS.items()]
         sought += [(name, text, [(p,) for p in _phrases(text)]) for name, texts in notices().items() for text in texts]
     # A template's place in a text is as long as all its shingles, repeated ones included.
     rows = [(name, sorted(set(_phrases(text))), [list(g) for g in needed], 1 << (len(_phrases(text)) - 1).bit_length())
