@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import als, factors
+from ..operators.also_liked import also_liked_movies
 from ..operators.charts import explain_recommendations
 from ..operators.fold_in import fold_in_users, ratings_of_new_users
 from ..operators.similar import similar_movies
@@ -128,6 +129,25 @@ WHERE rk <= 5
 """
 
 
+def run_also_liked_movies(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each movie, the k movies that most of its fans like too, from the ratings alone."""
+    return also_liked_movies(read_stored(spark, data_dir, "ratings"), k)
+
+
+# Result SQL: shared fans of every pair of movies, ranked by their share of all fans of either.
+ALSO_LIKED_MOVIES_SQL = """
+WITH l AS (SELECT DISTINCT userid, movieid FROM ratings WHERE rating >= 4 AND NOT isnan(rating)),
+     n AS (SELECT movieid, count(*) AS fans FROM l GROUP BY movieid),
+     p AS (SELECT a.movieid, b.movieid AS also_movieid, count(*) AS shared
+           FROM l a JOIN l b ON a.userid = b.userid AND a.movieid <> b.movieid GROUP BY ALL),
+     o AS (SELECT p.*, shared / (x.fans + y.fans - shared) AS overlap
+           FROM p JOIN n x ON x.movieid = p.movieid JOIN n y ON y.movieid = p.also_movieid)
+SELECT movieid, CAST(rk AS INTEGER) AS rank, also_movieid, shared, overlap FROM (
+  SELECT *, row_number() OVER (PARTITION BY movieid ORDER BY overlap DESC, shared DESC, also_movieid) AS rk FROM o)
+WHERE rk <= 5
+"""
+
+
 EXPLAIN_RECOMMENDATIONS_SQL = f"""
 WITH v AS (SELECT id, list_transform(features, lambda x: CAST(x AS DOUBLE)) AS f FROM movie_factors),
      s AS (SELECT id, f, list_sum(list_transform(range(1, 11), lambda i: f[i] * f[i])) AS q FROM v),
