@@ -41,22 +41,61 @@ def _pairs(left: pa.ListArray, right: pa.ListArray) -> Iterator[tuple[np.ndarray
         low = high
 
 
-def _shared_fans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fans that two movies of a pair of blocks share: a, b, shared."""
-    movies = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+def _placed(known: np.ndarray, movies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The movies met so far, in order of appearance, and the place of each given movie among them."""
+    codes, found = pd.factorize(np.concatenate([known, movies.to_numpy()]))
+    return found, codes[len(known):]
+
+
+def _shared_fans(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fans in a slice of users that two movies of a pair of blocks share: low, high, a, b, n."""
+    rows = columns = np.zeros(0, np.int64)
     counts = np.zeros((0, 0), np.int64)
     for batch in batches:
-        sides = [batch.column(name) for name in ("left", "right")]
-        places = []
-        for i, side in enumerate(sides):
-            known = len(movies[i])
-            codes, movies[i] = pd.factorize(np.concatenate([movies[i], side.flatten().to_numpy()]))
-            places.append(codes[known:])
-        counts = np.pad(counts, [(0, len(m) - n) for m, n in zip(movies, counts.shape)])
-        for a, b in _pairs(*sides):
-            counts += np.bincount(places[0][a] * counts.shape[1] + places[1][b], minlength=counts.size).reshape(counts.shape)
+        left, right = batch.column("left"), batch.column("right")
+        (rows, x), (columns, y) = _placed(rows, left.flatten()), _placed(columns, right.flatten())
+        counts = np.pad(counts, [(0, len(rows) - counts.shape[0]), (0, len(columns) - counts.shape[1])])
+        for a, b in _pairs(left, right):
+            counts += np.bincount(x[a] * len(columns) + y[b], minlength=counts.size).reshape(counts.shape)
     a, b = np.nonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(movies[0][a]), pa.array(movies[1][b]), pa.array(counts[a, b])], names=["a", "b", "shared"])
+    low, high = (np.full(len(a), k.as_py()) for k in key[:2])
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (low, high, rows[a], columns[b], counts[a, b])], names=["low", "high", "a", "b", "n"])
+
+
+def _best(shared: np.ndarray, either: np.ndarray, own: np.ndarray, other: np.ndarray, k: int) -> pa.RecordBatch:
+    """The k best of the `other` movies (columns) for each of the `own` (rows)."""
+    overlap = shared / either
+    least = -np.partition(-overlap, k - 1, axis=1)[:, k - 1:k] if k < len(other) else 0
+    a, b = np.nonzero((overlap >= least) & (shared > 0))
+    order = np.lexsort((other[b], -shared[a, b], -overlap[a, b], a))
+    a, b = a[order], b[order]
+    keep = np.arange(len(a)) - np.searchsorted(a, a) < k
+    a, b = a[keep], b[keep]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (own[a], other[b], shared[a, b], overlap[a, b])],
+                                      names=["movieid", "also_movieid", "shared", "overlap"])
+
+
+def _ranked(k: int):
+    """Per pair of blocks: each movie's k best in the other block.
+
+    Rows hold the fans that a and b share, or all fans of one movie where the other is null.
+    """
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        a, b, n = (table.column(name).combine_chunks() for name in ("a", "b", "n"))
+        n, no_a, no_b = n.to_numpy(), a.is_null().to_numpy(False), b.is_null().to_numpy(False)
+        both = ~no_a & ~no_b
+        rows, columns = a.filter(pa.array(no_b)).to_numpy(), b.filter(pa.array(no_a)).to_numpy()
+        (_, x), (_, y) = _placed(rows, a.filter(pa.array(both))), _placed(columns, b.filter(pa.array(both)))
+        shared = np.zeros((len(rows), len(columns)), np.int64)
+        shared[x, y] = n[both]
+        either = np.maximum(n[no_b][:, None] + n[no_a] - shared, 1)
+        shared[rows[:, None] == columns] = 0
+        yield _best(shared, either, rows, columns, k)
+        if key[0] != key[1]:
+            yield _best(shared.T, either.T, columns, rows, k)
+
+    return run
 
 
 def also_liked_movies(ratings: DataFrame, k: int = 5, liked: float = 4.0,
@@ -75,25 +114,22 @@ def also_liked_movies(ratings: DataFrame, k: int = 5, liked: float = 4.0,
     fans = likes.groupBy("movieid").agg(F.count(F.lit(1)).alias("fans")).checkpoint()
     movies, total = fans.agg(F.count(F.lit(1)), F.coalesce(F.sum("fans"), F.lit(0))).first()
     blocks, slices = max(1, math.ceil(movies / block)), max(1, math.ceil(total / slice_likes))
+    own = F.pmod(F.xxhash64("movieid"), F.lit(blocks))
 
-    lists = (likes.groupBy("userid", F.pmod(F.xxhash64("movieid"), F.lit(blocks)).alias("low"))
-             .agg(F.collect_list("movieid").alias("left")))
+    lists = likes.groupBy("userid", own.alias("low")).agg(F.collect_list("movieid").alias("left"))
     cells = (lists.join(lists.toDF("userid", "high", "right"), "userid").where("low <= high")
              .withColumn("slice", F.pmod(F.xxhash64("userid"), F.lit(slices))))
-    pairs = (cells.groupBy("low", "high", "slice").applyInArrow(_shared_fans, "a long, b long, shared long")
-             .groupBy("a", "b").agg(F.sum("shared").alias("shared")))
-
-    # A pair within one block was counted in both orders.
-    pairs = pairs.where("a <> b")
-    fans = broadcast_if_small(fans)
-    for name in ("a", "b"):
-        pairs = pairs.join(fans.select(F.col("movieid").alias(name), F.col("fans").alias(f"fans_{name}")), name)
-    pairs = pairs.withColumn("overlap", F.col("shared") / (F.col("fans_a") + F.col("fans_b") - F.col("shared")))
-    within = F.pmod(F.xxhash64("a"), F.lit(blocks)) == F.pmod(F.xxhash64("b"), F.lit(blocks))
-    both = F.when(within, F.array(F.struct("a", "b"))).otherwise(
-        F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    listed = pairs.select(F.explode(both).alias("pair"), "shared", "overlap").select(
-        F.col("pair.a").alias("movieid"), F.col("pair.b").alias("also_movieid"), "shared", "overlap")
+    schema = "low long, high long, a long, b long, n long"
+    shared = cells.groupBy("low", "high", "slice").applyInArrow(_shared_fans, schema)
+    if slices > 1:
+        shared = shared.groupBy("low", "high", "a", "b").agg(F.sum("n").alias("n"))
+
+    every = fans.select(own.alias("own"), "movieid", "fans", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("other"))
+    none = F.lit(None).cast("long")
+    rows = every.where("own <= other").select("own", "other", "movieid", none, "fans")
+    columns = every.where("other <= own").select("other", "own", none, "movieid", "fans")
+    found = (shared.union(rows).union(columns).groupBy("low", "high")
+             .applyInArrow(_ranked(k), "movieid long, also_movieid long, shared long, overlap double"))
     best = Window.partitionBy("movieid").orderBy(F.desc("overlap"), F.desc("shared"), "also_movieid")
-    return (listed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("movieid", "rank", "also_movieid", "shared", "overlap"))
