@@ -2,7 +2,8 @@
 
 Documents without text in any language go, then exact copies and near copies; what is left is
 mixed to the sources' target weights and encoded.  Every stage takes (spark, docs, folder), where
-`docs` has the columns of the documents table, and returns the documents it keeps.
+`docs` has the columns of the documents table, and returns the documents it keeps.  Further columns
+are kept under their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -32,18 +33,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts: the one with the largest doc_id.
+
+    Null texts count as empty.  Of rows that repeat a doc_id and its text, any one stays.
+    """
     return exact_dedup.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Texts without words and rows without a doc_id always stay; rows that share a doc_id stay or go together.
+    """
     gone = stored(near_dedup.near_duplicate_groups(docs).where("not kept").select("doc_id").distinct(), "near-copies")
     return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as its source's target asks for: not at all, or up to three times."""
+    """Take each document as often as its source's target asks for: not at all, or up to three times.
+
+    Documents with a null source form a source of their own, and equal rows are taken equally often.
+    """
     plan = mixing.mixing_plan(stored(mixing.sized(docs), "sizes"))
     drawn = docs.select(F.struct(*docs.columns).alias("row"), "source", mixing.draw().alias("draw"))
     taken = mixing.with_copies(drawn, plan).where("copies > 0")
@@ -51,7 +61,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def encode_and_check(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with the text they decode to."""
+    """Token ids of each row, with the text they decode to; a null text counts as empty."""
     with open(bpe.vocabulary_path(), encoding="utf-8") as file:
         vocabulary = file.read()
     return bpe.encode_and_decode(docs, vocabulary)
