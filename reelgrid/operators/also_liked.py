@@ -1,8 +1,8 @@
 """Movies that share the most fans, counted exactly from the ratings.
 
-Pairs of movies are never rows per user.  Movies are dealt into blocks, and a user's liked movies travel
-as one array per block.  Each pair of blocks adds up its shared fans in a table of counts, one slice of
-users at a time, so that neither a movie that everybody likes nor a user who likes everything fills a task.
+Pairs of movies are never rows.  Movies are numbered by their fans, the most liked first, and dealt into a
+few blocks.  A block receives the numbered likes of everybody who likes one of its movies, counts the fans
+that each of these shares with any other movie, a bounded number of likes at a time, and keeps the best.
 """
 
 from __future__ import annotations
@@ -11,93 +11,97 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import shared_dir
-from .broadcast import broadcast_if_small
+from .broadcast import DEFAULT_BROADCAST_BYTES, broadcast_if_small, measured_bytes
+from .joins import skew_join
+from .stats import number_rows
 
-# Movies in a block: a pair of blocks holds 32 MB of counts.
-BLOCK_MOVIES = 2048
-# Likes in a slice of users, about.
-SLICE_LIKES = 5_000_000
-# Pairs counted at a time; one user adds at most the pairs of two blocks.
-RUN_PAIRS = 4_000_000
+# Movies in a block, at most about; every block costs a copy of the likes of its movies' fans.
+BLOCK_MOVIES = 131_072
+# Likes of fans that are counted at a time; a single user's likes stay together.
+SLICE_LIKES = 4_000_000
 
 
-def _pairs(left: pa.ListArray, right: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places in the flattened `left` and `right` of each row's pairs, in runs of about RUN_PAIRS."""
-    (a, b), (starts, other) = ([np.diff(side.offsets) for side in (left, right)],
-                               [side.offsets.to_numpy() - side.offsets[0].as_py() for side in (left, right)])
-    done = np.concatenate([[0], np.cumsum(a.astype(np.int64) * b)])
+def _runs(done: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut items into runs of at most `most`, or of one item; `done` is the size of all items before each, and of all."""
     low = 0
-    while low < len(a):
-        high = max(low + 1, int(np.searchsorted(done, done[low] + RUN_PAIRS, side="right")) - 1)
-        times = np.repeat(b[low:high], a[low:high])
-        first = np.repeat(other[low:high], a[low:high]) - (np.cumsum(times) - times)
-        yield np.repeat(np.arange(starts[low], starts[high]), times), np.repeat(first, times) + np.arange(times.sum())
+    while low < len(done) - 1:
+        high = max(low + 1, int(np.searchsorted(done, done[low] + most, side="right")) - 1)
+        yield low, high
         low = high
 
 
-def _placed(known: np.ndarray, movies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The movies met so far, in order of appearance, and the place of each given movie among them."""
-    codes, found = pd.factorize(np.concatenate([known, movies.to_numpy()]))
-    return found, codes[len(known):]
-
-
-def _shared_fans(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fans in a slice of users that two movies of a pair of blocks share: low, high, a, b, n."""
-    rows = columns = np.zeros(0, np.int64)
-    counts = np.zeros((0, 0), np.int64)
-    for batch in batches:
-        left, right = batch.column("left"), batch.column("right")
-        (rows, x), (columns, y) = _placed(rows, left.flatten()), _placed(columns, right.flatten())
-        counts = np.pad(counts, [(0, len(rows) - counts.shape[0]), (0, len(columns) - counts.shape[1])])
-        for a, b in _pairs(left, right):
-            counts += np.bincount(x[a] * len(columns) + y[b], minlength=counts.size).reshape(counts.shape)
-    a, b = np.nonzero(counts)
-    low, high = (np.full(len(a), k.as_py()) for k in key[:2])
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (low, high, rows[a], columns[b], counts[a, b])], names=["low", "high", "a", "b", "n"])
-
-
-def _best(shared: np.ndarray, either: np.ndarray, own: np.ndarray, other: np.ndarray, k: int) -> pa.RecordBatch:
-    """The k best of the `other` movies (columns) for each of the `own` (rows)."""
+def _best(a: np.ndarray, b: np.ndarray, shared: np.ndarray, either: np.ndarray, k: int) -> pa.RecordBatch:
+    """The k best b of each a; a ascends, and among equals the smaller b comes first."""
     overlap = shared / either
-    least = -np.partition(-overlap, k - 1, axis=1)[:, k - 1:k] if k < len(other) else 0
-    a, b = np.nonzero((overlap >= least) & (shared > 0))
-    order = np.lexsort((other[b], -shared[a, b], -overlap[a, b], a))
-    a, b = a[order], b[order]
-    keep = np.arange(len(a)) - np.searchsorted(a, a) < k
-    a, b = a[keep], b[keep]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (own[a], other[b], shared[a, b], overlap[a, b])],
-                                      names=["movieid", "also_movieid", "shared", "overlap"])
-
+    starts = np.flatnonzero(np.diff(a, prepend=-1))
+    sizes = np.diff(starts, append=len(a))
+    left, least = overlap.copy(), overlap
+    for _ in range(k if len(a) else 0):  # the k-th largest value, or -1 where there are fewer
+        least = np.repeat(np.maximum.reduceat(left, starts), sizes)
+        left[left == least] = -1
+    keep = np.flatnonzero(overlap >= least)
+    keep = keep[np.lexsort((b[keep], -shared[keep], -overlap[keep], a[keep]))]
+    rank = np.arange(len(keep)) - np.searchsorted(a[keep], a[keep]) + 1
+    keep, rank = keep[rank <= k], rank[rank <= k]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (a[keep], rank.astype(np.int32), b[keep], shared[keep], overlap[keep])],
+                                      names=["a", "rank", "b", "shared", "overlap"])
+
+
+def _ranked(k: int, blocks: int, firsts: np.ndarray, fans: np.ndarray, movies: int, slice_likes: int):
+    """Per block: the k best others of each of its movies.  Movies from firsts[i] on have fans[i] fans."""
+    def fans_of(codes: np.ndarray) -> np.ndarray:
+        return fans[np.searchsorted(firsts, codes, side="right") - 1]
 
-def _ranked(k: int):
-    """Per pair of blocks: each movie's k best in the other block.
-
-    Rows hold the fans that a and b share, or all fans of one movie where the other is null.
-    """
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        a, b, n = (table.column(name).combine_chunks() for name in ("a", "b", "n"))
-        n, no_a, no_b = n.to_numpy(), a.is_null().to_numpy(False), b.is_null().to_numpy(False)
-        both = ~no_a & ~no_b
-        rows, columns = a.filter(pa.array(no_b)).to_numpy(), b.filter(pa.array(no_a)).to_numpy()
-        (_, x), (_, y) = _placed(rows, a.filter(pa.array(both))), _placed(columns, b.filter(pa.array(both)))
-        shared = np.zeros((len(rows), len(columns)), np.int64)
-        shared[x, y] = n[both]
-        either = np.maximum(n[no_b][:, None] + n[no_a] - shared, 1)
-        shared[rows[:, None] == columns] = 0
-        yield _best(shared, either, rows, columns, k)
-        if key[0] != key[1]:
-            yield _best(shared.T, either.T, columns, rows, k)
+        lists = [batch.column("codes") for batch in batches]
+        lengths = np.concatenate([part.value_lengths().to_numpy() for part in lists]).astype(np.int64)
+        codes = np.concatenate([part.flatten().to_numpy() for part in lists])
+        del lists
+        ends = np.cumsum(lengths)
+        own = np.flatnonzero(codes % blocks == key[0].as_py())
+        own = own[np.argsort(codes[own], kind="stable")]
+        movie, user = codes[own].astype(np.int64), np.searchsorted(ends, own, side="right")
+        done = np.concatenate([[0], np.cumsum(lengths[user])])
+        edges = np.append(np.flatnonzero(np.diff(movie, prepend=-1)), len(movie))
+
+        def likes(low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+            """All likes of the fans in some places of `user`, and how many each has."""
+            times = lengths[user[low:high]]
+            shift = ends[user[low:high]] - np.cumsum(times)
+            return codes[np.arange(times.sum()) + np.repeat(shift, times)], times
+
+        for low, high in _runs(done[edges], slice_likes):
+            low, high = edges[low], edges[high]
+            if done[high] - done[low] > slice_likes:  # one movie with very many fans
+                shared = np.zeros(movies, np.int64)
+                for x, y in _runs(done[low:high + 1], slice_likes):
+                    shared += np.bincount(likes(low + x, low + y)[0], minlength=movies)
+                b = np.flatnonzero(shared)
+                a, shared = np.full(len(b), movie[low]), shared[b]
+            else:
+                found, times = likes(low, high)
+                pairs = np.sort(np.repeat(movie[low:high] * movies, times) + found)
+                new = np.flatnonzero(np.diff(pairs, prepend=-1))
+                shared = np.diff(new, append=len(pairs))
+                a, b = np.divmod(pairs[new], movies)
+            other = a != b
+            a, b, shared = a[other], b[other], shared[other]
+            yield _best(a, b, shared, fans_of(a) + fans_of(b) - shared, k)
 
     return run
 
 
+def likes_by_block(placed: DataFrame, blocks: int) -> DataFrame:
+    """Each user's liked movies (userid, code) as one list for every block that holds any of them: codes, block."""
+    return (placed.groupBy("userid").agg(F.collect_list("code").alias("codes"))
+            .select("codes", F.explode(F.array_distinct(F.transform("codes", lambda code: code % blocks))).alias("block")))
+
+
 def also_liked_movies(ratings: DataFrame, k: int = 5, liked: float = 4.0,
                       block: int = BLOCK_MOVIES, slice_likes: int = SLICE_LIKES) -> DataFrame:
     """The k movies whose fans overlap most with each movie's own: movieid, rank, also_movieid, shared, overlap.
@@ -107,29 +111,24 @@ def also_liked_movies(ratings: DataFrame, k: int = 5, liked: float = 4.0,
     then by id.  Ratings without a user, movie or value are left out, and movies that share no fan with
     another have no rows.
     """
-    shared_dir(ratings.sparkSession)  # checkpoints go there
+    spark = ratings.sparkSession
+    shared_dir(spark)  # checkpoints go there
     likes = (ratings.where((F.col("rating") >= liked) & ~F.isnan("rating"))
              .where("userid is not null and movieid is not null")
              .select("userid", "movieid").distinct().checkpoint())
-    fans = likes.groupBy("movieid").agg(F.count(F.lit(1)).alias("fans")).checkpoint()
-    movies, total = fans.agg(F.count(F.lit(1)), F.coalesce(F.sum("fans"), F.lit(0))).first()
-    blocks, slices = max(1, math.ceil(movies / block)), max(1, math.ceil(total / slice_likes))
-    own = F.pmod(F.xxhash64("movieid"), F.lit(blocks))
-
-    lists = likes.groupBy("userid", own.alias("low")).agg(F.collect_list("movieid").alias("left"))
-    cells = (lists.join(lists.toDF("userid", "high", "right"), "userid").where("low <= high")
-             .withColumn("slice", F.pmod(F.xxhash64("userid"), F.lit(slices))))
-    schema = "low long, high long, a long, b long, n long"
-    shared = cells.groupBy("low", "high", "slice").applyInArrow(_shared_fans, schema)
-    if slices > 1:
-        shared = shared.groupBy("low", "high", "a", "b").agg(F.sum("n").alias("n"))
-
-    every = fans.select(own.alias("own"), "movieid", "fans", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("other"))
-    none = F.lit(None).cast("long")
-    rows = every.where("own <= other").select("own", "other", "movieid", none, "fans")
-    columns = every.where("other <= own").select("other", "own", none, "movieid", "fans")
-    found = (shared.union(rows).union(columns).groupBy("low", "high")
-             .applyInArrow(_ranked(k), "movieid long, also_movieid long, shared long, overlap double"))
-    best = Window.partitionBy("movieid").orderBy(F.desc("overlap"), F.desc("shared"), "also_movieid")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    fans = likes.groupBy("movieid").agg((-F.count(F.lit(1))).alias("less"))
+    numbered = number_rows(fans, "less", "movieid", name="code").select("movieid", F.col("code").cast("int").alias("code"), "less")
+    steps = numbered.groupBy("less").agg(F.min("code").alias("first"), F.count(F.lit(1)).alias("n")).orderBy("less").collect()
+    movies = sum(row["n"] for row in steps)
+    blocks = max(1, math.ceil(movies / block), min(movies, 2 * spark.sparkContext.defaultParallelism))
+
+    codes = numbered.select("movieid", "code")
+    small = measured_bytes(codes) <= DEFAULT_BROADCAST_BYTES
+    placed = likes.join(F.broadcast(codes), "movieid") if small else skew_join(likes, codes, "movieid")
+    firsts, sizes = (np.array(side, np.int64) for side in ([row["first"] for row in steps], [-row["less"] for row in steps]))
+    found = likes_by_block(placed, blocks).groupBy("block").applyInArrow(_ranked(k, blocks, firsts, sizes, movies, slice_likes),
+                                               "a long, rank int, b long, shared long, overlap double")
+    names = broadcast_if_small(codes)
+    return (found.join(names.select(F.col("code").alias("a"), "movieid"), "a")
+            .join(names.select(F.col("code").alias("b"), F.col("movieid").alias("also_movieid")), "b")
             .select("movieid", "rank", "also_movieid", "shared", "overlap"))

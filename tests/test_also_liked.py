@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 
 from helpers import assert_same
-from reelgrid.operators.also_liked import also_liked_movies
+from reelgrid.operators.also_liked import also_liked_movies, likes_by_block
 from reelgrid.plans import recommending
 
 SCHEMA = "userid long, movieid long, rating double"
@@ -41,3 +41,10 @@ def test_equals_brute_force(spark, block, likes):
 def test_nobody_likes_anything(spark):
     assert also_liked_movies(spark.createDataFrame([(1, 2, 3.0)], SCHEMA)).count() == 0
     assert also_liked_movies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_likes_travel_once_per_block(spark):
+    # Not once per pair of blocks, which multiplies the likes of active users.
+    placed = spark.createDataFrame([(user, code) for user in range(3) for code in range(60)], "userid long, code int")
+    sent = likes_by_block(placed, 20).collect()
+    assert len(sent) == 3 * 20 and all(sorted(row["codes"]) == list(range(60)) for row in sent)
