@@ -155,3 +155,24 @@ def test_pruned_search_equals_brute_force(spark, monkeypatch):
         best = np.lexsort((np.arange(3000), -scores[user]))[:5]
         assert sorted(ranked) == [(k + 1, i) for k, i in enumerate(best)]
     assert len(found) == 60
+
+
+def test_pruned_search_leaves_out_rated_movies(spark, monkeypatch, scratch):
+    monkeypatch.setattr(factors, "PRUNED_PAIRS", 0)
+    random = np.random.default_rng(5)
+    vectors, users = random.normal(size=(600, 10)), random.normal(size=(20, 10))
+    for name, side in (("movies", vectors), ("users", users)):
+        spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(side)], "id long, features array<double>").write.parquet(f"{scratch}/{name}")
+    best = np.argsort(-(users @ vectors.T), axis=1)
+    rated = [(user, int(movie)) for user in range(0, 20, 2) for movie in best[user, :7]]
+    frames = [spark.read.parquet(f"{scratch}/{name}") for name in ("users", "movies")]
+    found = factors.top_k_scores(*frames, k=5, movie_block=100, rated=spark.createDataFrame(rated, "userid long, movieid long")).collect()
+    want = {(user, k + 1, int(movie)) for user in range(20) for k, movie in enumerate(best[user, 7:12] if user % 2 == 0 else best[user, :5])}
+    assert {(row["userid"], row["rank"], row["movieid"]) for row in found} == want and len(found) == 100
+
+
+def test_rated_movies_travel_with_their_block_only(spark):
+    rated = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 12), (2, 99)], "userid long, movieid long")
+    movies = spark.createDataFrame([(10, 0), (11, 0), (12, 1)], "id long, mb long")
+    found = {(row["id"], row["mb"]): sorted(row["rated"]) for row in factors.rated_by_block(rated, movies).collect()}
+    assert found == {(1, 0): [10, 11], (1, 1): [12], (2, 1): [12]}
