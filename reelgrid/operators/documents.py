@@ -67,13 +67,14 @@ def rating_value_check(ratings: DataFrame) -> DataFrame:
 def split_by_problem(checked: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write flagged rows to a quarantine table and the rest as clean ratings.
 
-    One pass: the checked rows are written once, partitioned by whether they
-    have a problem, as a new table ``checked`` below `out_dir`.  Returns the
-    folders of the quarantine rows (all columns and the problem) and of the
-    clean rows (problem null).
+    Both are parts of a new table ``checked`` below `out_dir`, by whether the
+    rows have a problem.  Each is written by a pass of its own, as one write
+    into both would first sort all rows of a task.  Returns the folders of the
+    quarantine rows (all columns and the problem) and of the clean rows
+    (problem null).
     """
     flagged = F.col("problem").isNotNull()
-    table = f"{out_dir}/checked"
-    (checked.withColumn("quarantined", flagged)
-     .write.partitionBy("quarantined").parquet(table))
-    return f"{table}/quarantined=true", f"{table}/quarantined=false"
+    parts = f"{out_dir}/checked/quarantined=true", f"{out_dir}/checked/quarantined=false"
+    for rows, part in zip((flagged, ~flagged), parts):
+        checked.where(rows).write.parquet(part)
+    return parts

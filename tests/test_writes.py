@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from reelgrid.operators import documents
 from reelgrid.operators.split import split_sides
 from reelgrid.plans import recommending, statistics
 from reelgrid.sources.tables import read_stored
@@ -52,3 +53,9 @@ def test_fitted_recommendations_cover_trained_users_only(spark, sf0001, scratch)
     movies = read_stored(spark, sf0001, "movies")
     want = recs.join(movies.select("movieid"), "movieid").count()
     assert titled.count() == want
+
+
+def test_clean_ratings_leave_an_empty_quarantine(spark, scratch):
+    rows = spark.createDataFrame([("a", None), ("b", None)], "_id string, problem string")
+    quarantine, clean = documents.split_by_problem(rows, scratch)
+    assert spark.read.parquet(quarantine).count() == 0 and spark.read.parquet(clean).count() == 2
