@@ -9,6 +9,9 @@ from .broadcast import broadcast_if_small
 from .documents import dedupe_movie_documents, latest_rating_per_pair, rating_problem
 from .factors import RANK, dot
 
+# Ratings for each task that compares what users liked with their recommendations.
+TASK_RATINGS = 1_000_000
+
 
 def genre_charts(ratings: DataFrame, movies: DataFrame, k: int = 10, least: int = 20) -> DataFrame:
     """The k best rated movies of each genre: genre, rank, movieid, title, ratings, mean.
@@ -41,11 +44,13 @@ def explain_recommendations(ranked: DataFrame, ratings: DataFrame, movie_factors
     rank, movieid, title, reason_movieid, reason_title, similarity; what is missing is null.
     """
     vectors = broadcast_if_small(movie_factors.select(F.col("id").alias("movieid"), "features"))
+    tasks = max(2 * ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // TASK_RATINGS))
     fans = (ratings.where(F.col("rating") >= liked).select("userid", "movieid").distinct().join(vectors, "movieid")
             .select("userid", F.col("movieid").alias("reason"), F.col("features").alias("b")))
-    pairs = (ranked.select("userid", "rank", "movieid").join(vectors, "movieid").withColumnRenamed("features", "a")
-             .join(fans, "userid").where(F.col("movieid") != F.col("reason")))
-    reasons = pairs.groupBy("userid", "rank").agg(F.max(F.struct(cosine("a", "b", rank).alias("similarity"), (-F.col("reason")).alias("id"))).alias("best"))
+    wanted = ranked.select("userid", "rank", "movieid").join(vectors, "movieid").withColumnRenamed("features", "a")
+    pairs = (wanted.repartition(tasks, "userid").join(fans.repartition(tasks, "userid"), "userid").where(F.col("movieid") != F.col("reason"))
+             .select("userid", "rank", F.struct(cosine("a", "b", rank).alias("similarity"), (-F.col("reason")).alias("id")).alias("found")))
+    reasons = pairs.groupBy("userid", "rank").agg(F.max("found").alias("best"))
     titles = broadcast_if_small(dedupe_movie_documents(movies).select("movieid", "title"))
     return (ranked.select("userid", "rank", "movieid").join(reasons, ["userid", "rank"], "left")
             .withColumn("reason_movieid", -F.col("best.id")).join(titles, "movieid", "left")
