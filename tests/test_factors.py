@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reelgrid.operators import factors
@@ -176,3 +177,11 @@ def test_rated_movies_travel_with_their_block_only(spark):
     movies = spark.createDataFrame([(10, 0), (11, 0), (12, 1)], "id long, mb long")
     found = {(row["id"], row["mb"]): sorted(row["rated"]) for row in factors.rated_by_block(rated, movies).collect()}
     assert found == {(1, 0): [10, 11], (1, 1): [12], (2, 1): [12]}
+
+
+def test_routed_users_stay_one_row_each():
+    # The clusters to search are a list; a row for each would repeat the user's factors in Python's memory.
+    users = pd.DataFrame({"id": [1, 2], "features": [np.ones(2), -np.ones(2)]})
+    route = factors._route_users(np.array([[1.0, 1], [-1, -1], [0, 0]]), np.zeros(3), np.array([1, 4, 4]), 1, 2)
+    found = pd.concat(list(route([users])))
+    assert [list(c) for c in found["clusters"]] == [[0, 2], [1]]
