@@ -12,8 +12,10 @@ Equal sets are folded into one before anything is paired, and a band's members
 are compared with one of them first, then with the one they most resemble.  Only
 members that this leaves apart are compared with all others.  In large bands this
 happens inside tasks, in blocks of bounded size: registers first, then each
-document's smallest shingle hashes, which are its full set unless it is long.  So
-only pairs that hold leave a task, and groups of similar texts do not multiply into rows.
+document's smallest shingle hashes, which are its full set unless it is long.  Large
+bands with much the same members are compared as one pool, so a document is not sent
+once for each band.  Only pairs that hold leave a task, and groups of similar texts do
+not multiply into rows.
 """
 
 from __future__ import annotations
@@ -232,10 +234,30 @@ def _sampled(samples: list[bytes], sizes: np.ndarray, a: np.ndarray, b: np.ndarr
     return value, possible
 
 
+def _forest(a: np.ndarray, b: np.ndarray, value: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of pairs of rows, the likeliest ones that together connect all groups (`root` of each row) that the pairs connect."""
+    group = np.unique(root, return_inverse=True)[1]
+    order = np.argsort(-value, kind="stable")
+    a, b = a[order], b[order]
+    kept = []
+    while len(a):
+        # The first pair of every group, then those between groups that are still apart.
+        _, first = np.unique(np.column_stack([group[a], group[b]]), return_index=True)
+        for at in np.unique(first // 2):
+            x, y = group[a[at]], group[b[at]]
+            if x != y:
+                group[group == x] = y
+                kept.append((a[at], b[at]))
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+    return tuple(np.array(kept, dtype=np.int64).reshape(-1, 2).T)
+
+
 def _cell_pairs(cell: pa.RecordBatch, best: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Likely pairs of different groups in one cell of a band; with `best`, each document's likeliest only.
+    """Likely pairs of different groups in one cell; with `best`, only the likeliest that connect the same groups.
 
-    A pair counts in the first band that it shares.
+    In the cell of a band (`number` from 0) a pair counts if this is the first band that it shares, in that of a
+    pool (-1) if it shares any.
     """
     doc, root, size, own, number = (cell.column(c).to_numpy() for c in ("doc_id", "root", "n_shingles", "own", "number"))
     registers = _matrix(cell.column("registers"))
@@ -250,33 +272,48 @@ def _cell_pairs(cell: pa.RecordBatch, best: bool) -> tuple[np.ndarray, np.ndarra
             apart &= x[:, None] < right
         row, column = np.nonzero(apart)
         a, b = x[row], right[column]
-        first = (bands[a] == bands[b]).argmax(axis=1) == number[a]
-        a, b = a[first], b[first]
+        same = bands[a] == bands[b]
+        counts = same.any(axis=1) & ((number[a] < 0) | (same.argmax(axis=1) == number[a]))
+        a, b = a[counts], b[counts]
         _, possible = _possible(registers[a], registers[b], size[a] + size[b])
         found.append((a[possible], b[possible]))
     a, b = map(np.concatenate, zip(*found))
     if len(a):
         value, possible = _sampled(cell.column("sample").to_pylist(), size, a, b)
-        a, b, value = a[possible], b[possible], value[possible]
+        a, b = a[possible], b[possible]
         if best:
-            ends, other, value = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([value, value])
-            order = np.lexsort((doc[other], -value, ends))
-            first = order[np.diff(ends[order], prepend=-1) != 0]
-            a, b = ends[first], other[first]
+            a, b = _forest(a, b, value[possible], root)
     return np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])
 
 
+def _meeting_places(members: DataFrame, pools: DataFrame) -> DataFrame:
+    """Where the members of large bands are compared: doc_id, root and `places` (place, number, n), one row per document.
+
+    `members` has band, number, n (members of the band), doc_id and root; `pools` has the pool of each doc_id, all
+    documents that bands connect.  A pool is one place if that makes no more pairs than its bands do one by one.
+    """
+    band = F.struct(F.col("band").alias("place"), "number", F.col("n").cast("long").alias("n"))
+    docs = (members.groupBy("doc_id", "root").agg(F.collect_list(band).alias("places"), F.sum("n").alias("met"))
+            .join(pools, "doc_id"))
+    whole = (docs.groupBy("pool").agg(F.count(F.lit(1)).alias("size"), F.sum("met").alias("met"))
+             .where("size * size <= met").select("pool", "size"))
+    pool = F.struct(F.col("pool").alias("place"), F.lit(-1).alias("number"), F.col("size").alias("n"))
+    return (docs.join(broadcast_if_small(whole), "pool", "left")
+            .select("doc_id", "root", F.when(F.col("size").isNull(), F.col("places")).otherwise(F.array(pool)).alias("places")))
+
+
 def _pairs_within(members: DataFrame, best: bool) -> DataFrame:
-    """Likely pairs (a, b) among the members of large bands.
+    """Likely pairs (a, b) among documents that meet in the same place.
 
-    Members have the columns band, number, n (members of the band), doc_id, root, n_shingles, registers and sample.
+    Members have the columns doc_id, root, places, n_shingles, registers and sample, one row per document.
 
-    Members are dealt into blocks, and each pair of blocks is a cell of at most about 2 * CELL_ROWS rows.
+    The members of a place are dealt into blocks, and each pair of blocks is a cell of at most about 2 * CELL_ROWS rows.
     """
     blocks = F.ceil(F.col("n") / CELL_ROWS).cast("int")
-    cells = (members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    cells = (members.select(F.inline("places"), "doc_id", "root", "n_shingles", "registers", "sample")
+             .withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+             .select("place", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                      "own", "number", "doc_id", "root", "n_shingles", "registers", "sample"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +325,7 @@ def _pairs_within(members: DataFrame, best: bool) -> DataFrame:
             if table is None:
                 return
             whole = table.combine_chunks().to_batches()[0]
-            keys = np.column_stack([whole.column(c).to_numpy() for c in ("band", "low", "high")])
+            keys = np.column_stack([whole.column(c).to_numpy() for c in key])
             cuts = np.flatnonzero((np.diff(keys, axis=0) != 0).any(axis=1)) + 1
             bounds = [0, *cuts.tolist(), *([whole.num_rows] if batch is None else [])]
             pairs = [_cell_pairs(whole.slice(low, high - low), best) for low, high in zip(bounds[:-1], bounds[1:])]
@@ -297,7 +334,7 @@ def _pairs_within(members: DataFrame, best: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
             rest = whole.slice(bounds[-1])
 
-    key = ["band", "low", "high"]
+    key = ["number", "place", "low", "high"]
     return cells.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long").distinct()
 
 
@@ -342,12 +379,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     for best in (True, False):
         roots = connected_components(links)
         placed = (shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("band", "number", "n", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+                  .select("band", "hub", "number", "n", "doc_id", F.coalesce("root", "doc_id").alias("root")))
         split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
         apart = stored(placed.join(split, "band"), "apart")
         large = apart.where(F.col("n") > SMALL_BAND)
+        if best:  # later, fewer bands are split, so these pools still hold
+            pools = connected_components(large.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))).toDF("doc_id", "pool")
         samples = shingle_samples(docs.join(broadcast_if_small(large.select("doc_id").distinct()), "doc_id", "left_semi"))
-        pairs = _pairs_within(large.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id").join(samples, "doc_id"), best)
+        pairs = _pairs_within(_meeting_places(large, pools).join(sets.select("doc_id", "n_shingles", "registers"), "doc_id").join(samples, "doc_id"), best)
         if best:
             small = apart.where(F.col("n") <= SMALL_BAND).select("band", "doc_id", "root")
             other = small.toDF("band", "b", "other")

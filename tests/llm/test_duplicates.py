@@ -65,6 +65,41 @@ def test_large_band_compares_inside_tasks(spark):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs).collect()} == root
 
 
+def test_large_group_is_sent_once_a_document(spark, monkeypatch):
+    # Made-up group: sixty texts that share many bands, too different from each other for most to be near copies.
+    base = [f"w{i}" for i in range(200)]
+    rows = [(k, " ".join(f"v{k}x{i}" if (i * 7 + k * 13) % 200 < 3 + k % 7 else w for i, w in enumerate(base))) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sent, compare = [], near_dedup._pairs_within
+
+    def counted(members, best):
+        sent.append((members.count(), members.select("doc_id").distinct().count()))
+        return compare(members, best)
+
+    monkeypatch.setattr(near_dedup, "_pairs_within", counted)
+    monkeypatch.setattr(near_dedup, "CELL_ROWS", 25)
+    sets = {i: _shingles(t) for i, t in rows}
+    root = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs).collect()} == root
+    assert len(set(root.values())) > 1
+    assert sent[0][0] == sent[0][1] > 30
+
+
+def test_loosely_connected_bands_stay_apart(spark):
+    # Made-up bands of ten: band 0 to 8 share document 0 only, bands 20 and 21 all of their documents.
+    rows = [(band, 0, 10, doc, doc) for band in range(9) for doc in (0, *range(band * 9 + 1, band * 9 + 10))]
+    rows += [(band, band, 10, doc, doc) for band in (20, 21) for doc in range(100, 110)]
+    members = spark.createDataFrame(rows, "band long, number int, n long, doc_id long, root long")
+    pools = spark.createDataFrame([(doc, 100 if doc >= 100 else 0) for doc in {r[3] for r in rows}], "doc_id long, pool long")
+    found = {r.doc_id: sorted(map(tuple, r.places)) for r in near_dedup._meeting_places(members, pools).collect()}
+    assert found == {doc: [(100, -1, 10)] if doc >= 100 else sorted((r[0], 0, 10) for r in rows if r[3] == doc) for doc in {r[3] for r in rows}}
+
+
 def test_filter_keeps_texts_within_longer_ones(spark):
     # Made-up shingle hashes: sets of 75, each within one of 100, so that every pair is just similar enough.
     n = 4000
