@@ -76,3 +76,18 @@ def test_the_better_model_is_published(spark, sf0001, scratch):
     nothing = updating.compare_models({m: (factors, read_stored(spark, sf0001, "movie_factors")) for m in ("stored", "new")},
                                       read_stored(spark, sf0001, "ratings").limit(0)).collect()
     assert [tuple(r) for r in nothing] == [("stored", 0, None, True), ("new", 0, None, False)]
+
+
+def test_comparing_models_reads_new_ratings_once(spark, sf0001):
+    ratings = read_stored(spark, sf0001, "ratings").select("userid", "movieid", "rating")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    model = tuple(read_stored(spark, sf0001, f"{side}_factors") for side in ("user", "movie"))
+    rows = updating.compare_models({"stored": model, "new": model}, ratings.mapInPandas(counted, ratings.schema)).collect()
+    assert rows[0]["scored_rows"] == rows[1]["scored_rows"] > 0
+    assert seen.value == ratings.count()
