@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import DEFAULT_HOT_ROWS, skew_join
 
+# Edges that make a task worth its start; a small graph takes one task a core, however many partitions shuffles have.
+TASK_EDGES = 50_000
 
-def _stars(edges: DataFrame, both: bool, hot_rows: int | None) -> DataFrame:
+
+def _stars(edges: DataFrame, both: bool, hot_rows: int | None, tasks: int) -> DataFrame:
     """Point each node's neighbours (and, with `both` False, the node) at the smallest of them.
 
     With `both`, nodes see all neighbours and re-point the larger ones; otherwise each node sees
     only smaller neighbours.  Alternating the two leaves stars whose centre is the smallest node.
     Nodes with `hot_rows` neighbours or more are spread over tasks; None says that there are none.
+    Each step runs in at most about `tasks` tasks.
     """
     seen = edges.select(F.greatest("a", "b").alias("n"), F.least("a", "b").alias("m"))
     if both:
@@ -25,7 +29,7 @@ def _stars(edges: DataFrame, both: bool, hot_rows: int | None) -> DataFrame:
     moved = joined.select(F.col("m").alias("a"), F.col("low").alias("b"))
     if not both:
         moved = moved.union(least.select(F.col("n").alias("a"), F.col("low").alias("b")))
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -43,6 +47,8 @@ def connected_components(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) ->
             break
         digest = now
         hot = hot_rows if now[0] >= hot_rows else None  # no node has more neighbours than there are edges
-        edges = _stars(_stars(edges, both=True, hot_rows=hot), both=False, hot_rows=hot).checkpoint()
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, now[0] // TASK_EDGES)
+        larger = _stars(edges.coalesce(tasks), both=True, hot_rows=hot, tasks=tasks)
+        edges = _stars(larger, both=False, hot_rows=hot, tasks=tasks).checkpoint()
     return (edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
             .union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))

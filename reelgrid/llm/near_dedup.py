@@ -392,7 +392,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             other = small.toDF("band", "b", "other")
             pairs = pairs.union(_likely(small.join(other, "band").where("root <> other and doc_id < b")
                                         .select(F.col("doc_id").alias("a"), "b").distinct(), sets))
-        links = links.union(stored(_linked(stored(pairs, "candidates"), docs), "links"))
+        links = roots.union(stored(_linked(stored(pairs, "candidates"), docs), "links")).toDF("a", "b")
 
     same_id = named.select("doc_id", *key).join(first.withColumnRenamed("doc_id", "a"), key).select("a", F.col("doc_id").alias("b"))
     groups = connected_components(links)

@@ -26,3 +26,22 @@ def test_equals_brute_force(spark, hot_rows):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_small_graph_takes_few_tasks(spark):
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    context = spark.sparkContext
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        context.setJobGroup("small-graph", "components of a path")
+        found = connected_components(spark.createDataFrame([(n, n + 1) for n in range(60)], "a long, b long"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("small-graph") for stage in status.getJobInfo(job).stageIds}
+    tasks = [info.numCompletedTasks for info in map(status.getStageInfo, stages) if info and info.numCompletedTasks]
+    assert sum(tasks) / len(tasks) < 25  # the mean stage: most steps use a task a core, not one for each shuffle partition
+    assert {r.root for r in found.collect()} == {0}
