@@ -16,6 +16,8 @@ import pyarrow as pa
 
 # Text handled at once, in bytes; a longer single document is handled whole.
 CHUNK_BYTES = 1024 * 1024
+# The same for steps that hash each word or piece, which takes up to 70 times the text's size for a moment.
+HASHED_BYTES = 256 * 1024
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -53,7 +55,7 @@ class Hasher:
     """Hashes of byte ranges of one buffer, each in constant time."""
 
     def __init__(self, data: np.ndarray, lower: bool = False):
-        size = CHUNK_BYTES + 1 if len(data) <= CHUNK_BYTES else 1 << len(data).bit_length()
+        size = next((most + 1 for most in (HASHED_BYTES, CHUNK_BYTES) if len(data) <= most), 1 << len(data).bit_length())
         powers, self._inverse = _powers(size)
         self._prefix = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((_CODE_LOWER if lower else _CODE)[data] * powers[:len(data)],

@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import text_runs
+from .batches import HASHED_BYTES, text_runs
 from .pretokens import PieceCache
 
 VOCABULARY = "byte_bpe_50k.json"
 NEVER = 1 << 62
+# Pairs of tokens remembered by a worker before it starts afresh, about 100 bytes each.
+CACHE_PAIRS = 80_000
 # Ids decoded at once, so that a very long text needs little more memory than itself.
 DECODED_IDS = 65_536
 
@@ -104,7 +106,7 @@ class Encoder:
             known = not any(rank.get((a, b), NEVER) < until_a and rank.get((a, b), NEVER) <= until_b
                             for a, until_a in self._edge(left, 1) for b, until_b in self._edge(right, 0)
                             if (a, b) in rank)
-            if len(self._fits) > 200_000:
+            if len(self._fits) > CACHE_PAIRS:
                 self._fits.clear()
             self._fits[key] = known
         return known
@@ -179,7 +181,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
     cache = piece_cache(vocabulary)
     for batch in batches:
         others = batch.select(range(batch.num_columns - 1))
-        for low, high, data, offsets in text_runs(batch.column(batch.num_columns - 1)):
+        for low, high, data, offsets in text_runs(batch.column(batch.num_columns - 1), HASHED_BYTES):
             ids, at = cache.encode(data, offsets)
             raw = pa.py_buffer(ids.astype("<u4"))
             column = pa.Array.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(at * 4), raw])

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.broadcast import broadcast_if_small
-from .batches import Hasher, mix, shingles, text_runs, words
+from .batches import HASHED_BYTES, Hasher, mix, shingles, text_runs, words
 from .components import connected_components
 from .storage import stored
 
@@ -118,7 +118,7 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(1)):
+            for low, high, data, offsets in text_runs(batch.column(1), HASHED_BYTES):
                 rows = high - low
                 found, owner = _shingle_sets(data, offsets)
                 bounds = np.searchsorted(owner, np.arange(rows + 1))
@@ -144,7 +144,7 @@ def shingle_arrays(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(1)):
+            for low, high, data, offsets in text_runs(batch.column(1), HASHED_BYTES):
                 found, owner = _shingle_sets(data, offsets)
                 ends = np.searchsorted(owner, np.arange(high - low + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -161,7 +161,7 @@ def shingle_samples(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(1)):
+            for low, high, data, offsets in text_runs(batch.column(1), HASHED_BYTES):
                 found, owner = _shingle_sets(data, offsets)
                 parts = np.split((found >> np.uint64(32)).astype(np.uint32), np.searchsorted(owner, np.arange(1, high - low)))
                 yield pa.RecordBatch.from_arrays(

@@ -21,14 +21,19 @@ from .batches import Hasher
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 # Distinct pieces remembered by a worker before it starts afresh, about 150 bytes each.
 CACHE_PIECES = 200_000
+# Code points classified at once; divides their number.
+CLASS_BLOCK = 0x1000
 
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """The character class of every code point."""
+    """The character class of every code point.
+
+    Built a block at a time: a string object for each code point would take 80 MB in every worker at once.
+    """
     out = np.full(0x110000, OTHER, dtype=np.uint8)
-    for low, high in ((0, 0xD800), (0xE000, 0x110000)):
-        block = "".join(map(chr, range(low, high)))
+    for low in range(0, 0x110000, CLASS_BLOCK):
+        block = np.arange(low, low + CLASS_BLOCK, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
         for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
             for found in regex.finditer(pattern, block):
                 out[low + found.start():low + found.end()] = kind

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+import tracemalloc
 import zlib
 from functools import lru_cache
 
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelgrid.llm import bpe, token_files
+from reelgrid.llm import bpe, pretokens, token_files
 from reelgrid.llm.pretokens import PieceCache
 
 
@@ -55,6 +56,17 @@ def test_long_text_without_a_break():
     assert time.perf_counter() - started < 30  # quadratic time would take minutes
 
 
+def test_character_classes_take_little_memory():
+    tracemalloc.start()
+    try:
+        classes = pretokens._classes.__wrapped__()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [classes[ord(c)] for c in "a7-\u3000日"] == [pretokens.LETTER, pretokens.NUMBER, pretokens.OTHER, pretokens.SPACE, pretokens.LETTER]
+    assert peak < 8_000_000
+
+
 def test_round_trip_keeps_text_and_columns(documents, vocabulary):
     result = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)
     key = lambda rows: sorted((r.doc_id or 0, r.text or "", r.draw) for r in rows)
